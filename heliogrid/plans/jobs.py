@@ -9,9 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliogrid.operators import battery, energy, features, forecast, quality
-from heliogrid.session import use_utc
-from heliogrid.sources import telemetry
+import os
+
+from pyspark.sql import functions as F
+
+from heliogrid.operators import (battery, energy, features, forecast, inverter, price_model, prices,
+                                 quality, state, weather)
+from heliogrid.session import run_folder, use_utc
+from heliogrid.sources import payloads, sinks, telemetry
 from heliogrid.sources.tables import read_table
 
 
@@ -189,3 +194,189 @@ def fleet_plan_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_grid_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.fleet_grid_demand(fleet_energy_plan(spark, tables_dir))
+
+
+# --- hourly state store -------------------------------------------------------------
+
+def hourly_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hourly state with every key produced from the readings replaced or added."""
+    stored = read_table(spark, tables_dir, "hourly_state")
+    return state.merge_hourly_state(stored, state.state_rows(hourly(spark, tables_dir)))
+
+
+def run_hourly_state_upsert(spark: SparkSession, tables_dir: str, store_path: str) -> DataFrame:
+    """Upsert the hourly totals of the readings into the state store at ``store_path``.
+
+    The store is partitioned by UTC day; only the days the readings touch are
+    rewritten, and a replay leaves the store unchanged.
+    """
+    updates = state.state_rows(hourly(spark, tables_dir)).withColumn(
+        "day", F.to_date("event_time"))
+    return sinks.upsert(spark, updates, store_path, list(state.STATE_KEY), "day")
+
+
+def newest_state_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return state.newest_state_rows(hourly_state_merge(spark, tables_dir))
+
+
+# --- prices -------------------------------------------------------------------------
+
+def price_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payloads.price_payloads(read_table(spark, tables_dir, "price_responses"))
+
+
+def price_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.price_rejects(read_table(spark, tables_dir, "price_responses"))
+
+
+def daily_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.daily_price(price_payloads(spark, tables_dir))
+
+
+def price_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_backfill(price_payloads(spark, tables_dir))
+
+
+def run_price_backfill(spark: SparkSession, tables_dir: str, export_dir: str,
+                       full_months: bool = True) -> str:
+    """Export the backfilled daily prices as CSV with a header; returns the folder."""
+    daily = prices.price_backfill(price_payloads(spark, tables_dir), full_months=full_months)
+    return sinks.write_csv(daily, export_dir, stamp=sinks.run_stamp())
+
+
+# --- weather and price features -----------------------------------------------------
+
+def station_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.station_payloads(read_table(spark, tables_dir, "station_responses"))
+
+
+def station_days_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.station_days_clean(station_payloads(spark, tables_dir))
+
+
+def run_station_days_export(spark: SparkSession, tables_dir: str, export_dir: str) -> str:
+    """Export clean station days as CSV with a header and decimal commas."""
+    return sinks.write_csv(station_days_clean(spark, tables_dir), export_dir, decimal_comma=True,
+                           stamp=sinks.run_stamp())
+
+
+def station_altitude_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.station_altitude_bands(station_payloads(spark, tables_dir))
+
+
+def province_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.province_weather(station_days_clean(spark, tables_dir))
+
+
+def weather_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_long(province_weather(spark, tables_dir))
+
+
+def classifier_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "nn_weights")
+
+
+def weather_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_wide(weather_long(spark, tables_dir), classifier_weights(spark, tables_dir))
+
+
+def price_level_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.price_level_features(weather_wide(spark, tables_dir), daily_price(spark, tables_dir))
+
+
+def price_level_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_model.score_price_level(price_level_features(spark, tables_dir),
+                                         classifier_weights(spark, tables_dir))
+
+
+def price_level_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the classifier on the labelled features and return its layers."""
+    return price_model.train_price_level(price_level_features(spark, tables_dir))
+
+
+# --- weather forecasts --------------------------------------------------------------
+
+def weather_forecast_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payloads.forecast_payloads(read_table(spark, tables_dir, "forecast_responses"))
+
+
+def forecast_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.forecast_rejects(read_table(spark, tables_dir, "forecast_responses"))
+
+
+def run_weather_forecast_ingest(spark: SparkSession, tables_dir: str, export_dir: str,
+                                stamp: str | None = None) -> str:
+    """Export the aligned forecast rows as run-stamped CSV; returns the folder."""
+    return sinks.write_csv(weather_forecast_ingest(spark, tables_dir), export_dir,
+                           stamp=stamp or sinks.run_stamp())
+
+
+# --- inverter statistics ------------------------------------------------------------
+
+def inverter_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return payloads.inverter_flows(read_table(spark, tables_dir, "inverter_responses"))
+
+
+def inverter_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.inverter_rejects(read_table(spark, tables_dir, "inverter_responses"))
+
+
+def inverter_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inverter.inverter_wide(inverter_flows(spark, tables_dir))
+
+
+def run_inverter_ingest(spark: SparkSession, tables_dir: str, export_dir: str,
+                        stamp: str | None = None) -> str:
+    """Export the wide inverter rows as run-stamped CSV with three decimals."""
+    return sinks.write_csv(inverter_ingest(spark, tables_dir), export_dir, scale=3,
+                           stamp=stamp or sinks.run_stamp())
+
+
+def inverter_range_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All series (no code, kind or range given); see the operator for parameters."""
+    return inverter.inverter_range_select(inverter_flows(spark, tables_dir))
+
+
+def inverter_counters_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inverter.inverter_counters(inverter_flows(spark, tables_dir), "days")
+
+
+def inverter_counters_quarter_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inverter.inverter_counters(inverter_flows(spark, tables_dir), "15mins")
+
+
+def inverter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inverter.inverter_totals(inverter_flows(spark, tables_dir))
+
+
+def reporting_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inverter.reporting_sites(read_table(spark, tables_dir, "sites"))
+
+
+def reporting_site_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inverter.reporting_site_daily_energy(reporting_sites(spark, tables_dir),
+                                                inverter_counters_daily(spark, tables_dir))
+
+
+# --- daily entry point --------------------------------------------------------------
+
+def daily_ingest(spark: SparkSession, tables_dir: str, export_root: str | None = None) -> DataFrame:
+    """Run the weather forecast ingest, then the inverter ingest, each exporting CSV.
+
+    Returns one row per export with its folder and the rows read back from it.
+    """
+    root = export_root or run_folder(spark, "daily-ingest")
+    stamp = sinks.run_stamp()
+    exports = [
+        ("weather_forecast", run_weather_forecast_ingest(spark, tables_dir,
+                                                         os.path.join(root, "weather"), stamp)),
+        ("inverter", run_inverter_ingest(spark, tables_dir, os.path.join(root, "inverter"), stamp)),
+    ]
+    counts = [spark.read.option("header", True).csv(path).groupBy().count()
+              .select(F.lit(name).alias("export"), F.lit(path).alias("path"),
+                      F.col("count").alias("n_rows"))
+              for name, path in exports]
+    return counts[0].unionByName(counts[1])
