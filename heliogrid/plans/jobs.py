@@ -13,8 +13,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from heliogrid.operators import (battery, energy, features, forecast, inverter, price_model, prices,
-                                 quality, state, weather)
+from heliogrid.operators import (battery, energy, features, forecast, inverter, models, price_model,
+                                 prices, quality, state, weather)
 from heliogrid.session import run_folder, use_utc
 from heliogrid.sources import payloads, sinks, telemetry
 from heliogrid.sources.tables import read_table
@@ -380,3 +380,94 @@ def daily_ingest(spark: SparkSession, tables_dir: str, export_root: str | None =
                       F.col("count").alias("n_rows"))
               for name, path in exports]
     return counts[0].unionByName(counts[1])
+
+
+# --- model training -----------------------------------------------------------------
+
+MODEL_BUCKETS = 16
+
+
+def _bucket(col: str, buckets: int = MODEL_BUCKETS):
+    """Hash bucket used to partition keyed stores (models by key, plans by installation)."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def generation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "generation_history")
+
+
+def sky_state_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.sky_state_index(generation_history(spark, tables_dir))
+
+
+def generation_features_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.generation_features_encoded(generation_history(spark, tables_dir))
+
+
+def consumption_features_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.consumption_features_encoded(consumption_features(spark, tables_dir))
+
+
+def generation_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted fleet-wide generation model (one row)."""
+    return models.train_generation_model(generation_history(spark, tables_dir))
+
+
+def fleet_consumption_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fitted consumption model per installation with usable rows."""
+    return models.train_consumption_models(consumption_features(spark, tables_dir))
+
+
+def untrainable_installations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installations skipped by the fleet training, reported instead of failing it."""
+    readings = meter_readings(spark, tables_dir)
+    return models.installations_without_training_rows(
+        energy.installation_list(readings), features.consumption_features(energy.hourly_energy(readings)))
+
+
+def _stored(fitted: DataFrame, kind: str) -> DataFrame:
+    return models.as_stored_models(fitted, kind).withColumn("bucket", _bucket("model_key"))
+
+
+def seed_model_store(spark: SparkSession, tables_dir: str, store_path: str) -> DataFrame:
+    """Start a model store from the landed model table."""
+    seeded = energy_models(spark, tables_dir).withColumn("bucket", _bucket("model_key"))
+    seeded.write.mode("overwrite").partitionBy("bucket").parquet(store_path)
+    return spark.read.parquet(store_path)
+
+
+def run_model_training(spark: SparkSession, tables_dir: str, store_path: str) -> DataFrame:
+    """Fit every consumption model and the generation model, upserting them by key.
+
+    Installations without training rows keep whatever model the store holds.
+    """
+    fitted = _stored(fleet_consumption_training(spark, tables_dir), "consumption").unionByName(
+        _stored(generation_model_training(spark, tables_dir), "generation"))
+    return sinks.upsert(spark, fitted, store_path, ["model_key"], "bucket").drop("bucket")
+
+
+def run_plan_upsert(spark: SparkSession, plan: DataFrame, store_path: str) -> DataFrame:
+    """Upsert plan rows by installation and hour of day, so the newest plan replaces the old."""
+    return sinks.upsert(spark, plan.withColumn("bucket", _bucket("inst")), store_path,
+                        ["inst", "hour"], "bucket").drop("bucket")
+
+
+def run_fleet_energy_plan(spark: SparkSession, tables_dir: str, plan_store: str) -> DataFrame:
+    """Compute the fleet plan under the stored models and upsert it into ``plan_store``."""
+    return run_plan_upsert(spark, fleet_energy_plan(spark, tables_dir), plan_store)
+
+
+def retrain_and_plan(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Retrain all models into the model store, then rebuild and upsert the fleet plan.
+
+    The stores live below ``store_root`` (a fresh folder under the checkpoint root
+    by default); the returned rows are the plan computed from the updated store.
+    """
+    root = store_root or run_folder(spark, "retrain-and-plan")
+    model_store = os.path.join(root, "models")
+    plan_store = os.path.join(root, "plan")
+    seed_model_store(spark, tables_dir, model_store)
+    updated = run_model_training(spark, tables_dir, model_store)
+    plan = forecast.energy_plan(plan_inputs_from(spark, tables_dir, updated))
+    stored = run_plan_upsert(spark, plan, plan_store)
+    return stored.select("inst", "hour_ts", "hour", "gen", "consm", *battery.PLAN_VALUES)
