@@ -18,13 +18,20 @@ the coefficients back to original units; constant features get 0.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Penalties of the two models: (regularisation strength, L1 share).
 CONSUMPTION_PENALTY = (0.3, 0.8)
 GENERATION_PENALTY = (0.3, 0.01)
