@@ -40,7 +40,7 @@ FROM ({STATION_DAYS_CLEAN_SQL}) AS c GROUP BY provincia, fecha
 WEATHER_LONG_SQL = f"""
 WITH pw AS ({PROVINCE_WEATHER_SQL})
 SELECT fecha, provincia, variable, provincia || variable AS feature, CAST(value AS DOUBLE) AS value
-FROM (UNPIVOT INCLUDE NULLS pw ON {", ".join(_MEASURES)} INTO NAME variable VALUE value)
+FROM pw UNPIVOT INCLUDE NULLS (value FOR variable IN ({", ".join(_MEASURES)}))
 """
 
 PRICE_BACKFILL_SQL = f"""
