@@ -17,7 +17,7 @@ from heliogrid.operators import (battery, energy, features, forecast, inverter,
                                  prices, quality, state, weather)
 from heliogrid.session import run_folder, use_utc
 from heliogrid.sources import payloads, sinks, telemetry
-from heliogrid.sources.tables import read_table
+from heliogrid.sources.tables import read_table, spread_for_parsing
 
 
 # --- shared inputs ------------------------------------------------------------------
@@ -26,7 +26,7 @@ def parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed telemetry message, parsed once, with its quarantine reason."""
     use_utc(spark)
     raw = read_table(spark, tables_dir, "meter_messages").select("msg_id", "received_at", "body")
-    return telemetry.parse_messages(raw)
+    return telemetry.parse_messages(spread_for_parsing(raw, "msg_id"))
 
 
 def meter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,3 +25,18 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread_for_parsing(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan over all cores before CPU-heavy parsing, only when needed.
+
+    A landed file written as one large row group is a single scan task; when a
+    scan has fewer partitions than the cluster's default parallelism the rows
+    are hashed on ``key`` (the later de-duplication key, so that step needs no
+    second exchange) or dealt round-robin.  Large landed tables already scan as
+    many splits, so they are left as they are and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key) if key else df.repartition(cores)
+    return df

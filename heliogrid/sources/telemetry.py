@@ -40,7 +40,10 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     ``body`` and ``reason``.  Rows that repeat a msg_id are not removed here.
     """
     msg = F.from_json(F.col("body"), MESSAGE_SCHEMA, JSON_OPTIONS)
-    parsed = raw.select("msg_id", "received_at", "body", msg.alias("m"))
+    # The parse sits in a one-element Generate: filters on its fields (such as
+    # the reason) are never pushed below it, so Catalyst cannot inline the
+    # parse into a pushed-down condition and each body is parsed exactly once.
+    parsed = raw.select("msg_id", "received_at", "body", F.explode(F.array(msg)).alias("m"))
     is_object = F.col("m").isNotNull() & F.col("m._unreadable").isNull()
     guid = F.col("m.guid")
     event_time = parse_event_time(F.col("m.eventTime"))
@@ -63,11 +66,15 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 def readings(parsed: DataFrame) -> DataFrame:
     """Readable readings, one row per msg_id (landed copies of a batch count once).
 
-    Copies share a msg_id, so hashing on it spreads even a hot installation evenly.
+    Copies share a msg_id, so hashing on it spreads even a hot installation
+    evenly.  The copies collapse before the readability filter: a filter on an
+    aggregate's output stays above it, so each body is parsed exactly once
+    instead of once per reference in the pushed-down condition.
     """
-    return (parsed.where(F.col("reason").isNull())
-            .select(*READING_COLUMNS)
-            .dropDuplicates(["msg_id"]))
+    return (parsed.select(*READING_COLUMNS, "reason")
+            .dropDuplicates(["msg_id"])
+            .where(F.col("reason").isNull())
+            .drop("reason"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
