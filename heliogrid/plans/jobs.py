@@ -432,7 +432,7 @@ def _stored(fitted: DataFrame, kind: str) -> DataFrame:
 def seed_model_store(spark: SparkSession, tables_dir: str, store_path: str) -> DataFrame:
     """Start a model store from the landed model table."""
     seeded = energy_models(spark, tables_dir).withColumn("bucket", _bucket("model_key"))
-    seeded.write.mode("overwrite").partitionBy("bucket").parquet(store_path)
+    sinks.write_partitioned(seeded, store_path, "bucket")
     return spark.read.parquet(store_path)
 
 

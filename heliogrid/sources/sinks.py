@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE, so an upsert rewrites only the partitions its
 updates touch: the touched partitions of the store are read, rows whose key is
-updated are dropped, the updates are added, the result is staged below the
+updated are dropped, the updates are added, the result is checkpointed below the
 checkpoint root and then swapped in with dynamic partition overwrite.  Re-running
 the same updates produces the same store.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from heliogrid.session import run_folder
+from heliogrid.session import checkpoint_root
 
 
 def run_stamp(now: dt.datetime | None = None) -> str:
@@ -56,6 +56,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
+    """Write ``df`` partitioned by ``partition_col``, one file per partition and task.
+
+    Rows are first clustered by the partition value so that each partition
+    folder receives a single file instead of one per upstream task.
+    """
+    (df.repartition(partition_col).write.mode(mode).partitionBy(partition_col).parquet(path))
+
+
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
            partition_col: str) -> DataFrame:
     """Replace rows of the store at ``path`` by ``keys`` and add new ones.
@@ -64,20 +73,21 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     partitions present in ``updates`` are rewritten.
     """
     if not _exists(spark, path):
-        updates.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        write_partitioned(updates, path, partition_col)
         return spark.read.parquet(path)
     store = spark.read.parquet(path)
     touched = updates.select(partition_col).distinct()
     merged = (store.join(touched, partition_col, "left_semi")
               .join(updates.select(*keys), list(keys), "left_anti")
               .unionByName(updates.select(*store.columns)))
-    staging = run_folder(spark, "upsert-staging")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    # Spark cannot overwrite partitions it is reading from: cut the lineage with
+    # a reliable checkpoint in the shared checkpoint folder, then swap them in.
+    checkpoint_root(spark)
+    staged = merged.checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.select(*store.columns).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        write_partitioned(staged.select(*store.columns), path, partition_col)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(path)
