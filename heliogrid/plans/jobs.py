@@ -173,11 +173,8 @@ def model_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_inputs_from(spark: SparkSession, tables_dir: str, models: DataFrame) -> DataFrame:
     """Forecast consumption and generation per installation hour under ``models``."""
-    readings = meter_readings(spark, tables_dir)
-    wide = cloud_forecasts(spark, tables_dir)
-    fc = forecast.consumption_forecast(energy.hourly_energy(readings), models)
-    pick = forecast.cloud_forecast_pick(energy.installation_list(readings), wide)
-    return forecast.plan_inputs(fc, pick, forecast.cloud_forecast_hours(wide), models)
+    fc = forecast.consumption_forecast(hourly(spark, tables_dir), models)
+    return forecast.plan_inputs(fc, cloud_forecasts(spark, tables_dir), models)
 
 
 def fleet_energy_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

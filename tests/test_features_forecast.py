@@ -58,3 +58,29 @@ def test_cloud_forecast_pick(spark):
     assert got == {"a": (2, "own"), "b": (4, "fleet")}
     none = forecast.cloud_forecast_pick(insts, wide.where("inst = 'a'")).collect()
     assert {r.inst: (r.forecast_id, r.source) for r in none} == {"a": (2, "own"), "b": (None, None)}
+
+
+def test_plan_follows_forecasts_and_balances(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from heliogrid.plans import jobs
+
+    tables = os.path.join(data_root, "sf0.01")
+    plan = jobs.fleet_energy_plan(spark, tables)
+    fc = jobs.consumption_forecast(spark, tables)
+    gen = jobs.generation_forecast(spark, tables)
+    pick = jobs.cloud_forecast_pick(spark, tables)
+    rows = (plan.join(fc.select("inst", "hour_ts", "consumed_forecast"), ["inst", "hour_ts"])
+            .join(pick, "inst")
+            .join(gen.select("forecast_id", "hour", F.col("gen").alias("g")), ["forecast_id", "hour"], "left")
+            .collect())
+    assert len(rows) == plan.count() == fc.count()
+    for r in rows:
+        assert abs(r.consm - r.consumed_forecast) < 1e-12
+        assert abs(r.gen - (r.g if r.forecast_id is not None else 0.0)) < 1e-12
+        if r.excess == 0:
+            assert abs(r.gen + r.pool - r.consm - r.bat_delta) < 1e-9
+    per_inst = plan.groupBy("inst").count().collect()
+    assert all(c["count"] == 24 for c in per_inst)
