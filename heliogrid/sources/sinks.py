@@ -56,13 +56,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+# Write tasks a single partition value may be split across, so that one very
+# large partition (a hot day) is not written by one task.
+WRITE_SPLITS = 8
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``partition_col``, one file per partition and task.
+    """Write ``df`` partitioned by ``partition_col`` with few files per partition.
 
-    Rows are first clustered by the partition value so that each partition
-    folder receives a single file instead of one per upstream task.
+    Rows are clustered by the partition value plus a hash salt of the row: a
+    partition receives at most ``WRITE_SPLITS`` files instead of one per
+    upstream task, and a hot partition is written by several tasks.  Adaptive
+    execution coalesces the small shuffle partitions of ordinary ones.
     """
-    (df.repartition(partition_col).write.mode(mode).partitionBy(partition_col).parquet(path))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SPLITS))
+    (df.repartition(F.col(partition_col), salt)
+     .write.mode(mode).partitionBy(partition_col).parquet(path))
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
