@@ -24,13 +24,32 @@ JOB_SETTINGS = {
 }
 
 
+# Sizing for a large cluster reading tens of terabytes: many initial shuffle
+# partitions that adaptive execution coalesces toward ~256 MB each, 256 MB scan
+# splits, and skew-join splitting of any partition five times the median.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "16000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "heliogrid",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the job settings and the web UI off."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the job settings and the web UI off.
+
+    ``cluster=True`` adds the large-cluster sizing of ``CLUSTER_SETTINGS``.
+    """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in JOB_SETTINGS.items():
+    for key, value in {**JOB_SETTINGS, **(CLUSTER_SETTINGS if cluster else {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
