@@ -6,39 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliogrid.functions.timekeys import hour_floor
-from heliogrid.sources.telemetry import quarantine
+from heliogrid.sources.telemetry import READING_COLUMNS, quarantine
 
 # Event times before this are a device clock fault.
 CLOCK_FLOOR = "2000-01-01 00:00:00"
 
 
+def accepted_with_digest(parsed: DataFrame) -> DataFrame:
+    """Readable readings, once per msg_id, with the SHA-256 digest of their body.
+
+    Bodies are compared through the digest so that only narrow rows are shuffled.
+    """
+    return (parsed.select(*READING_COLUMNS, F.sha2(F.col("body"), 256).alias("digest"), "reason")
+            .dropDuplicates(["msg_id"])
+            .where(F.col("reason").isNull())
+            .drop("reason"))
+
+
+def resend_originals(accepted: DataFrame) -> DataFrame:
+    """Per repeated body: the original message (earliest received, then smallest id).
+
+    The original is a decomposable ``min`` over a struct, so a body resent
+    millions of times is still combined map-side.
+    """
+    return (accepted.groupBy("digest")
+            .agg(F.min(F.struct("received_at", "msg_id")).alias("o"), F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1)
+            .select("digest", F.col("o.msg_id").alias("original_msg_id"),
+                    F.col("o.received_at").alias("original_received_at")))
+
+
 def resent_messages(parsed: DataFrame) -> DataFrame:
     """Messages whose body repeats another accepted message byte for byte.
 
-    Bodies are compared through their SHA-256 digest so that only narrow rows are
-    shuffled.  The original of a group (earliest ``received_at``, then smallest
-    ``msg_id``) is found with a decomposable ``min``, so a body resent millions
-    of times is still combined map-side; the join back runs under adaptive
-    skew-join splitting.
+    Each message joins its body's original; the join runs under adaptive
+    broadcast or skew-join splitting, so a hot body does not stall one task.
     """
-    accepted = (parsed.where(F.col("reason").isNull())
-                .select("msg_id", "received_at", F.sha2(F.col("body"), 256).alias("digest"))
-                .dropDuplicates(["msg_id"]))
-    originals = (accepted.groupBy("digest")
-                 .agg(F.min(F.struct("received_at", "msg_id")).alias("o"),
-                      F.count(F.lit(1)).alias("n"))
-                 .where(F.col("n") > 1)
-                 .select("digest", F.col("o.msg_id").alias("original_msg_id"),
-                         F.col("o.received_at").alias("original_received_at")))
+    accepted = accepted_with_digest(parsed)
     delay = (F.unix_micros("received_at") - F.unix_micros("original_received_at")) / F.lit(1e6)
-    return (accepted.join(originals, "digest")
+    return (accepted.join(resend_originals(accepted), "digest")
             .where(F.col("msg_id") != F.col("original_msg_id"))
             .select("msg_id", "original_msg_id", delay.cast("double").alias("delay_seconds")))
 
 
-def installation_data_quality(readings: DataFrame, resent: DataFrame) -> DataFrame:
+def installation_data_quality(parsed: DataFrame) -> DataFrame:
     """Per-installation health: volume, resends, late arrivals, missing measures, clock faults."""
-    flagged = readings.join(resent.select("msg_id", F.lit(1).alias("_resent")), "msg_id", "left")
+    accepted = accepted_with_digest(parsed)
+    flagged = accepted.join(resend_originals(accepted).select("digest", "original_msg_id"),
+                            "digest", "left")
+    resent = F.col("original_msg_id").isNotNull() & (F.col("msg_id") != F.col("original_msg_id"))
     fault = ((F.col("event_time") < F.lit(CLOCK_FLOOR).cast("timestamp"))
              | (F.col("event_time") > F.col("received_at") + F.expr("INTERVAL 1 DAY")))
     late = F.col("received_at") > F.col("event_time") + F.expr("INTERVAL 1 HOUR")
@@ -49,7 +65,7 @@ def installation_data_quality(readings: DataFrame, resent: DataFrame) -> DataFra
 
     return (flagged.groupBy("inst")
             .agg(F.count(F.lit(1)).alias("n_readings"),
-                 count_if(F.col("_resent").isNotNull()).alias("n_resent"),
+                 count_if(resent).alias("n_resent"),
                  count_if(late).alias("n_late"),
                  count_if(F.col("consumed").isNull()).alias("n_null_consumed"),
                  count_if(F.col("generated").isNull()).alias("n_null_generated"),

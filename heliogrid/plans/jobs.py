@@ -68,9 +68,7 @@ def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def installation_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parsed_messages(spark, tables_dir)
-    return quality.installation_data_quality(telemetry.readings(parsed),
-                                             quality.resent_messages(parsed))
+    return quality.installation_data_quality(parsed_messages(spark, tables_dir))
 
 
 def reading_time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

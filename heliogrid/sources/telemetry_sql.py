@@ -75,3 +75,23 @@ SELECT msg_id,
        CAST(ceil(epoch_us(event_time) / 1000000.0) AS BIGINT) AS epoch_seconds_ceil
 FROM ({READINGS_SQL}) AS r
 """
+
+INSTALLATION_DATA_QUALITY_SQL = f"""
+WITH r AS ({READINGS_SQL}), rs AS ({RESENT_MESSAGES_SQL}),
+flagged AS (
+    SELECT r.*, rs.msg_id IS NOT NULL AS resent,
+           r.event_time < TIMESTAMP '2000-01-01 00:00:00'
+           OR r.event_time > r.received_at + INTERVAL 1 DAY AS fault
+    FROM r LEFT JOIN rs ON rs.msg_id = r.msg_id
+)
+SELECT inst, count(*) AS n_readings,
+       count(*) FILTER (WHERE resent) AS n_resent,
+       count(*) FILTER (WHERE received_at > event_time + INTERVAL 1 HOUR) AS n_late,
+       count(*) FILTER (WHERE consumed IS NULL) AS n_null_consumed,
+       count(*) FILTER (WHERE generated IS NULL) AS n_null_generated,
+       count(*) FILTER (WHERE fault) AS n_clock_fault,
+       count(DISTINCT date_trunc('hour', event_time)) AS n_hours,
+       min(event_time) FILTER (WHERE NOT fault) AS first_event,
+       max(event_time) FILTER (WHERE NOT fault) AS last_event
+FROM flagged GROUP BY inst
+"""

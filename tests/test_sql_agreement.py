@@ -17,6 +17,7 @@ CASES = [
     ("quarantine_summary", telemetry_sql.QUARANTINE_SUMMARY_SQL, ["reason"]),
     ("resent_messages", telemetry_sql.RESENT_MESSAGES_SQL, ["msg_id"]),
     ("reading_time_keys", telemetry_sql.READING_TIME_KEYS_SQL, ["msg_id"]),
+    ("installation_data_quality", telemetry_sql.INSTALLATION_DATA_QUALITY_SQL, ["inst"]),
     ("hourly_energy", energy_sql.HOURLY_ENERGY_SQL, ["inst", "hour_ts"]),
     ("hourly_energy_truncated", energy_sql.HOURLY_ENERGY_TRUNCATED_SQL, ["inst", "hour_ts"]),
     ("hourly_history_by_location", energy_sql.HOURLY_HISTORY_BY_LOCATION_SQL,
