@@ -62,3 +62,12 @@ def from_epoch_millis(ms: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.to_date(ts)
+
+
+def day_key(ts: Column, pattern: str = "dd/MM/yyyy") -> Column:
+    """A date label such as 'dd/MM/yyyy' (weather) or 'MM/dd/yyyy' (prices).
+
+    Labels are for display; joins use dates, since a day-first and a month-first
+    label of the same day differ.
+    """
+    return F.date_format(ts, pattern)

@@ -131,3 +131,25 @@ def approx_active_installations(readings: DataFrame, rsd: float = 0.01) -> DataF
             .agg(F.count(F.lit(1)).alias("n_readings"),
                  F.greatest(F.approx_count_distinct("inst", rsd), F.lit(1)).cast("long")
                  .alias("active_installations")))
+
+
+def filter_installations(df: DataFrame, installations) -> DataFrame:
+    """Rows of the given installations: a list of ids, or a DataFrame with ``inst``."""
+    if isinstance(installations, DataFrame):
+        return df.join(installations.select("inst").distinct(), "inst", "left_semi")
+    return df.where(F.col("inst").isin(list(installations)))
+
+
+def filter_recent(hourly: DataFrame, as_of=None, days: int = 10) -> DataFrame:
+    """Rows no older than ``days`` before ``as_of`` (inclusive).
+
+    Without ``as_of`` each installation is anchored at its own newest hour, so
+    stale history never leaves an installation empty.
+    """
+    if as_of is not None:
+        anchor = F.lit(as_of).cast("timestamp")
+        return hourly.where(F.col("hour_ts") >= anchor - F.make_dt_interval(days=F.lit(days)))
+    newest = hourly.groupBy("inst").agg(F.max("hour_ts").alias("_anchor"))
+    return (hourly.join(newest, "inst")
+            .where(F.col("hour_ts") >= F.col("_anchor") - F.make_dt_interval(days=F.lit(days)))
+            .drop("_anchor"))

@@ -100,3 +100,28 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(path)
+
+
+def archive_append(readings: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append parsed readings to a Parquet archive, flat or partitioned."""
+    writer = readings.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def append_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate batches (price months, forecast days) by column name."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+def load_models(spark: SparkSession, path: str, installations: DataFrame | None = None) -> DataFrame:
+    """Stored models, optionally only those of the given installations (a semi-join)."""
+    models = spark.read.parquet(path).drop("bucket")
+    if installations is not None:
+        models = models.join(installations.select(F.col("inst").alias("model_key")).distinct(),
+                             "model_key", "left_semi")
+    return models

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The raw inputs the jobs read, as they land.
 TABLES = (
@@ -40,3 +41,35 @@ def spread_for_parsing(df: DataFrame, key: str | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, key) if key else df.repartition(cores)
     return df
+
+
+def json_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read JSON lines with a declared schema (no inference pass over the data)."""
+    return spark.read.schema(schema).json(path)
+
+
+def csv_scan(spark: SparkSession, path: str, columns: dict[str, str], decimal_comma: bool = False,
+             sep: str = ",") -> DataFrame:
+    """Read UTF-8 CSV with a header; every column is read as text, then cast.
+
+    ``columns`` maps names to Spark types.  With ``decimal_comma`` a ',' in a
+    numeric column reads as the decimal point; unreadable values become null.
+    """
+    raw = spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8").csv(path)
+    out = []
+    for name, dtype in columns.items():
+        col = F.col(name)
+        if dtype in ("double", "float") or dtype.startswith("decimal"):
+            if decimal_comma:
+                col = F.translate(col, ",", ".")
+            col = col.try_cast(dtype)
+        elif dtype != "string":
+            col = col.try_cast(dtype)
+        out.append(col.alias(name))
+    return raw.select(*out)
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Expose tables (state, plan, models) as temporary views for SQL serving queries."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
