@@ -76,3 +76,21 @@ def test_projection_ignores_partitioning(spark):
     a = battery_projection(base).orderBy("hour_ts").collect()
     b = battery_projection(base.repartition(7)).orderBy("hour_ts").collect()
     assert a == b
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5000), st.integers(0, 5000), st.integers(1, 400)),
+                min_size=1, max_size=30))
+def test_chunked_projection_equals_single_pass(spark, rows):
+    from heliogrid.operators.battery import chunked_battery_projection
+
+    # Irregular gaps of up to 400 hours make series cross several monthly chunks.
+    t, data = T0, []
+    for g, c, gap in rows:
+        t = t + dt.timedelta(hours=gap)
+        data.append(("site", t, g / 1000.0, c / 1000.0))
+    df = spark.createDataFrame(data, "inst string, hour_ts timestamp, gen double, consm double")
+    cols = ["hour_ts", "bat_acc", "excess", "bat", "pool", "bat_delta"]
+    a = battery_projection(df).select(*cols).orderBy("hour_ts").collect()
+    b = chunked_battery_projection(df).select(*cols).orderBy("hour_ts").collect()
+    assert a == b
