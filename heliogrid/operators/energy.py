@@ -21,7 +21,7 @@ def hourly_energy(readings: DataFrame, truncate: bool = False) -> DataFrame:
 
     ``n_readings`` counts readings with a consumption value; a sum is null when no
     value in the hour is non-null.  ``truncate=True`` cuts each reading toward zero
-    to a whole number first, as the original stream's integer arithmetic did.
+    to a whole number first, for parity with integer-summing stream consumers.
     """
     consumed, generated = F.col("consumed"), F.col("generated")
     if truncate:
