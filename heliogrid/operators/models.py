@@ -105,31 +105,31 @@ def generation_features_encoded(history: DataFrame) -> DataFrame:
     return encoded.select("obs_id", "hour", "label", features.alias("features"))
 
 
-def weekday_order(rows: DataFrame) -> DataFrame:
-    """Per installation: weekdays by descending frequency, ties alphabetical, and max hour."""
-    counts = rows.groupBy("inst", "weekday").agg(F.count(F.lit(1)).alias("n"))
-    per_inst = counts.groupBy("inst").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("neg"), F.col("weekday").alias("d"))))
-        .alias("order"))
-    return per_inst.select("inst", F.transform("order", lambda s: s["d"]).alias("weekdays"))
-
-
 def consumption_features_encoded(features: DataFrame) -> DataFrame:
-    """Each installation's training rows as the dense vectors its model is fitted on."""
-    rows = consumption_training_rows(features)
-    order = weekday_order(rows)
-    max_hour = rows.groupBy("inst").agg(F.max("hour").alias("max_hour"))
-    levels = order.join(max_hour, "inst").select(
-        "inst", F.slice("weekdays", 1, F.greatest(F.size("weekdays") - 1, F.lit(0))).alias("wd"),
-        _hour_levels(F.col("max_hour")).alias("hours"))
-    joined = rows.join(levels, "inst")
-    features_col = F.concat(_dummies(F.col("weekday"), F.col("wd")),
-                            _dummies(F.col("hour"), F.col("hours")),
+    """Each installation's training rows as the dense vectors its model is fitted on.
+
+    One shuffle by installation serves every step: the weekday frequency order
+    and the highest hour are window aggregates over the installation's rows (at
+    most one per hour of its history), so the rows are read once.
+    """
+    rows = consumption_training_rows(features).repartition("inst")
+    per_day = Window.partitionBy("inst", "weekday")
+    per_inst = Window.partitionBy("inst")
+    counted = rows.withColumn("_n", F.count(F.lit(1)).over(per_day))
+    order = F.sort_array(F.collect_set(
+        F.struct((-F.col("_n")).alias("neg"), F.col("weekday").alias("d"))).over(per_inst))
+    levels = counted.withColumns({
+        "_order": F.transform(order, lambda s: s["d"]),
+        "_max_hour": F.max("hour").over(per_inst),
+    })
+    wd = F.slice("_order", 1, F.greatest(F.size("_order") - 1, F.lit(0)))
+    hours = _hour_levels(F.col("_max_hour"))
+    features_col = F.concat(_dummies(F.col("weekday"), wd), _dummies(F.col("hour"), hours),
                             F.array(*[F.col(c).cast("double") for c in CONSUMPTION_NUMERIC]))
-    names = F.concat(F.transform("wd", lambda d: F.concat(F.lit("weekday="), d)),
-                     F.transform("hours", lambda h: F.concat(F.lit("hour="), h.cast("string"))),
+    names = F.concat(F.transform(wd, lambda d: F.concat(F.lit("weekday="), d)),
+                     F.transform(hours, lambda h: F.concat(F.lit("hour="), h.cast("string"))),
                      F.array(*[F.lit(c) for c in CONSUMPTION_NUMERIC]))
-    return joined.select("inst", "hour_ts", F.col("consumed").cast("double").alias("label"),
+    return levels.select("inst", "hour_ts", F.col("consumed").cast("double").alias("label"),
                          names.alias("feature_names"), features_col.alias("features"))
 
 
