@@ -17,9 +17,11 @@ def accepted_with_digest(parsed: DataFrame) -> DataFrame:
 
     Bodies are compared through the digest so that only narrow rows are shuffled.
     """
+    # Every readable body has a digest; saying so keeps the branches that reuse
+    # this frame identical, so Spark shares one parse between them.
     return (parsed.select(*READING_COLUMNS, F.sha2(F.col("body"), 256).alias("digest"), "reason")
             .dropDuplicates(["msg_id"])
-            .where(F.col("reason").isNull())
+            .where(F.col("reason").isNull() & F.col("digest").isNotNull())
             .drop("reason"))
 
 

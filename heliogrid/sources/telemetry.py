@@ -43,7 +43,10 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     # The parse sits in a one-element Generate: filters on its fields (such as
     # the reason) are never pushed below it, so Catalyst cannot inline the
     # parse into a pushed-down condition and each body is parsed exactly once.
-    parsed = raw.select("msg_id", "received_at", "body", F.explode(F.array(msg)).alias("m"))
+    # Landed messages always carry an id; stating it here keeps every use of the
+    # parsed frame identical, so Spark can reuse its exchanges across branches.
+    parsed = (raw.where(F.col("msg_id").isNotNull())
+              .select("msg_id", "received_at", "body", F.explode(F.array(msg)).alias("m")))
     is_object = F.col("m").isNotNull() & F.col("m._unreadable").isNull()
     guid = F.col("m.guid")
     event_time = parse_event_time(F.col("m.eventTime"))
