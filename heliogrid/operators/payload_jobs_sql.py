@@ -72,3 +72,30 @@ REPORTING_SITE_DAILY_ENERGY_SQL = f"""
 SELECT r.user_id, r.inst, d.day, d.code, d.energy, d.n_points
 FROM ({REPORTING_SITES_SQL}) AS r JOIN ({INVERTER_COUNTERS_DAILY_SQL}) AS d ON d.inst = r.inst
 """
+
+WEATHER_WIDE_SQL = f"""
+WITH long AS ({WEATHER_LONG_SQL}),
+names AS (
+    SELECT unnest(feature_names) AS feature, unnest(range(len(feature_names))) AS pos
+    FROM nn_weights WHERE layer = 1
+),
+width AS (SELECT len(feature_names) AS w FROM nn_weights WHERE layer = 1),
+days AS (SELECT DISTINCT fecha FROM long),
+hits AS (
+    SELECT l.fecha, n.pos, max(l.value) AS v
+    FROM long AS l JOIN names AS n ON n.feature = l.feature GROUP BY ALL
+),
+grid AS (
+    SELECT d.fecha, p.pos FROM days AS d CROSS JOIN width CROSS JOIN range(width.w) AS p(pos)
+)
+SELECT g.fecha AS day, list(h.v ORDER BY g.pos) AS features,
+       CAST(count(h.v) AS INTEGER) AS n_present
+FROM grid AS g LEFT JOIN hits AS h ON h.fecha = g.fecha AND h.pos = g.pos
+GROUP BY g.fecha
+"""
+
+PRICE_LEVEL_FEATURES_SQL = f"""
+SELECT w.day, p.geo_name, p.price,
+       CAST(CAST(trunc(p.price / 10.0) AS BIGINT) AS VARCHAR) AS price_level, w.features
+FROM ({WEATHER_WIDE_SQL}) AS w JOIN ({DAILY_PRICE_SQL}) AS p ON p.day = w.day
+"""

@@ -17,9 +17,25 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _element(v):
+    if v is None or v is np.ma.masked:
+        return None
+    f = float(v)
+    return None if np.isnan(f) else round(f, 9)
+
+
+def _plain(value):
+    """Arrays as tuples of floats (or None), so both engines' lists compare alike."""
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(_element(v) for v in value)
+    return value
+
+
 def _normalise(df: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
+        if df[c].dtype == object and df[c].map(lambda v: isinstance(v, (list, tuple, np.ndarray))).any():
+            df[c] = df[c].map(_plain)
         if pd.api.types.is_datetime64_any_dtype(df[c]):
             s = df[c]
             if getattr(s.dt, "tz", None) is not None:
