@@ -99,3 +99,33 @@ SELECT w.day, p.geo_name, p.price,
        CAST(CAST(trunc(p.price / 10.0) AS BIGINT) AS VARCHAR) AS price_level, w.features
 FROM ({WEATHER_WIDE_SQL}) AS w JOIN ({DAILY_PRICE_SQL}) AS p ON p.day = w.day
 """
+
+
+def _dense(x: str, w: str, b: str, act: str) -> str:
+    """One network layer over DuckDB lists: activation(W x + b), a row of W per unit."""
+    z = f"list_sum(list_transform(range(len({x})), lambda j: {w}[i + 1][j + 1] * {x}[j + 1])) + {b}[i + 1]"
+    return (f"list_transform(range(len({w})), lambda i: CASE WHEN {act} = 'relu' THEN greatest({z}, 0.0) "
+            f"WHEN {act} = 'sigmoid' THEN 1.0 / (1.0 + exp(-({z}))) ELSE {z} END)")
+
+
+PRICE_LEVEL_SCORING_SQL = f"""
+WITH f AS ({PRICE_LEVEL_FEATURES_SQL}),
+net AS (
+    SELECT l1.weights AS w1, l1.bias AS b1, l1.activation AS a1,
+           l2.weights AS w2, l2.bias AS b2, l2.activation AS a2,
+           l3.weights AS w3, l3.bias AS b3, l3.activation AS a3
+    FROM nn_weights AS l1, nn_weights AS l2, nn_weights AS l3
+    WHERE l1.layer = 1 AND l2.layer = 2 AND l3.layer = 3
+),
+h1 AS (
+    SELECT f.day, f.geo_name, f.price_level, f.features AS x, net.*,
+           len(f.features) = len(net.w1[1]) AND list_count(f.features) = len(f.features) AS ok
+    FROM f, net
+),
+h2 AS (SELECT *, CASE WHEN ok THEN {_dense("x", "w1", "b1", "a1")} END AS v1 FROM h1),
+h3 AS (SELECT *, CASE WHEN ok THEN {_dense("v1", "w2", "b2", "a2")} END AS v2 FROM h2),
+h4 AS (SELECT *, CASE WHEN ok THEN {_dense("v2", "w3", "b3", "a3")} END AS z FROM h3)
+SELECT day, geo_name, price_level,
+       CAST(CASE WHEN ok THEN list_position(z, list_max(z)) - 1 END AS INTEGER) AS predicted_level
+FROM h4
+"""

@@ -49,6 +49,7 @@ CASES = [
     ("price_backfill", payload_jobs_sql.PRICE_BACKFILL_SQL, ["day", "geo_name"]),
     ("weather_wide", payload_jobs_sql.WEATHER_WIDE_SQL, ["day"]),
     ("price_level_features", payload_jobs_sql.PRICE_LEVEL_FEATURES_SQL, ["day", "geo_name"]),
+    ("price_level_scoring", payload_jobs_sql.PRICE_LEVEL_SCORING_SQL, ["day", "geo_name"]),
     ("inverter_counters_daily", payload_jobs_sql.INVERTER_COUNTERS_DAILY_SQL, ["inst", "code", "day"]),
     ("inverter_counters_quarter_hour", payload_jobs_sql.INVERTER_COUNTERS_QUARTER_HOUR_SQL,
      ["inst", "code", "window_start"]),
