@@ -54,6 +54,26 @@ def _compressors(samples: dict[str, bytes]) -> list[zstandard.ZstdCompressor]:
     return made
 
 
+def _classifier(samples: dict[str, bytes], min_margin: float, least_bytes: int):
+    """A function from spelled texts to their languages, scores and margins."""
+    names, compressors = sorted(samples), _compressors(samples)
+
+    def classify(text: str | None) -> tuple[str, float, float]:
+        if not text or not names:
+            return UNDETERMINED, 0.0, 0.0
+        data = text.encode()
+        blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
+        sizes = [sum(len(c.compress(block)) for block in blocks) for c in compressors]
+        best = min(sizes)
+        second = sorted(sizes)[1] if len(sizes) > 1 else best + len(data)
+        margin = (second - best) / second
+        if margin < min_margin and len(data) >= least_bytes:
+            return UNDETERMINED, 0.0, margin
+        return names[sizes.index(best)], 1.0 / sum(2.0 ** (-8 * min(size - best, 100)) for size in sizes), margin
+
+    return classify
+
+
 def identify_language(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.0,
                       least_bytes: int = 0) -> DataFrame:
     """Language of every whole text: ``doc_id``, ``lang_pred``, ``score``, ``margin``.
@@ -61,31 +81,30 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], min_margin: fl
     ``margin`` is how many bytes the runner-up needs more, as a share of its size; ``score`` is
     the winner's weight when a language that needs b bytes weighs 2^-8b.  A text is ``und`` with
     score 0 when it is null or has no letter, when its margin is below ``min_margin`` although
-    it has ``least_bytes`` bytes of letters to judge by, or when no language was learned.  Ties go to the first language by name.
+    it has ``least_bytes`` bytes of letters to judge by, or when no language was learned.  Ties
+    go to the first language by name.  Repeated rows are judged each.
     """
-    names = sorted(samples)
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = _compressors(samples)
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classify = _classifier(samples, min_margin, least_bytes)
         for batch in batches:
-            langs, scores, margins = [], [], []
-            for text in batch.column("text").to_pylist():
-                lang, score, margin = UNDETERMINED, 0.0, 0.0
-                if text and names:
-                    data = text.encode()
-                    blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-                    sizes = [sum(len(c.compress(block)) for block in blocks) for c in compressors]
-                    best = min(sizes)
-                    second = sorted(sizes)[1] if len(sizes) > 1 else best + len(data)
-                    margin = (second - best) / second
-                    if margin >= min_margin or len(data) < least_bytes:
-                        lang = names[sizes.index(best)]
-                        score = 1.0 / sum(2.0 ** (-8 * min(size - best, 100)) for size in sizes)
-                langs.append(lang)
-                scores.append(score)
-                margins.append(margin)
+            found = [classify(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array(margins, pa.float64())], names=["doc_id", "lang_pred", "score", "margin"])
+                [batch.column("doc_id"), *(pa.array([x[i] for x in found], kind)
+                                           for i, kind in enumerate((pa.string(), pa.float64(), pa.float64())))],
+                names=["doc_id", "lang_pred", "score", "margin"])
+
+    return texts_of(docs).withColumn("text", spelling(F.col("text"))).mapInArrow(
+        identify, "doc_id long, lang_pred string, score double, margin double")
+
+
+def keep_identified(docs: DataFrame, samples: dict[str, bytes], min_margin: float, least_bytes: int) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose language :func:`identify_language` can tell."""
+    columns = docs.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classify = _classifier(samples, min_margin, least_bytes)
+        for batch in batches:
+            told = [classify(text)[0] != UNDETERMINED for text in batch.column("_spelling").to_pylist()]
+            yield batch.select(columns).filter(pa.array(told, pa.bool_()))
 
-    return texts_of(docs).withColumn("text", spelling(F.col("text"))).mapInArrow(classify, "doc_id long, lang_pred string, score double, margin double")
+    return docs.withColumn("_spelling", spelling(F.col("text"))).mapInArrow(keep, docs.schema)

@@ -125,10 +125,11 @@ def share_lexicon(spark: SparkSession, lexicon: dict[str, np.ndarray]) -> str:
     sizes = np.array([len(lexicon[part]) for part in PARTS], np.int64)
     content = b"".join(x.astype("<i8").tobytes() for x in [sizes, *(lexicon[part] for part in PARTS)])
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = store.create(target)
     stream.write(bytearray(content))
     stream.close()
-    spark.sparkContext.addFile(path)
+    spark.sparkContext.addFile(store.makeQualified(target).toString())
     return name
 
 

@@ -40,6 +40,7 @@ def folding(separators: bytes, lower: bool = True) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[65:91] += 32
+    table[0] = 255               # never part of UTF-8
     table[list(separators)] = 0
     return table
 
