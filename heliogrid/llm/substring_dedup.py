@@ -187,7 +187,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     wanted = variants.join(contested, "anchor").select("one.doc_key", F.struct(
         "anchor", "copies", "one.start", "one.stop", "one.place", "variants").alias("part"))
     listed = stored(wanted.groupBy("doc_key").agg(F.collect_list("part").alias("parts")), "repeats")
-    one_text = texts.join(listed, "doc_key").dropDuplicates(["doc_key"])
+    one_text = texts.join(listed.hint("merge"), "doc_key").dropDuplicates(["doc_key"])
     read = stored(one_text.mapInArrow(
         _read_segments, "doc_key long, anchor long, copies long, start long, stop long, place long, data binary")
         .join(contested.select("anchor", "variants"), "anchor"), "repeats")
@@ -238,7 +238,7 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
                         text.alias("text"), F.xxhash64("doc_id", text).alias("doc_key"))
     spans = stored(repeated_spans(texts.select("doc_key", "text")), "repeats")
     listed = spans.distinct().groupBy("doc_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    joined = texts.join(listed, "doc_key", "left").select("document", "text", "spans")
+    joined = texts.join(listed.hint("merge"), "doc_key", "left").select("document", "text", "spans")
     schema = joined.select("document").schema.add("n_bytes", "long").add("n_removed", "long").add(
         "n_spans", "long").add("kept_bytes", "binary")
     return joined.mapInArrow(_remove, schema)
