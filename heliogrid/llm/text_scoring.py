@@ -40,12 +40,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_attention(texts: DataFrame, vocabulary: str, documents: int = SAMPLE_DOCUMENTS) -> AttentionModel:
-    """Train on the ``documents`` texts with the least id hashes."""
-    rows = (texts.select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64("doc_id").alias("place"))
-            .orderBy("place", "text").limit(documents).collect())
+def fit_attention(texts: DataFrame, total: int, vocabulary: str, documents: int = SAMPLE_DOCUMENTS) -> AttentionModel:
+    """Train on about ``documents`` of the ``total`` texts, those with the least id hashes.
+
+    The hashes are uniform, so a bound on them picks the sample within each task and only the
+    sample reaches the driver.
+    """
+    bound = int(min(documents / max(total, 1), 1) * (2**64 - 1)) - 2**63
+    place = F.coalesce(F.xxhash64("doc_id"), F.lit(0))
+    rows = texts.filter(place <= bound).select(place.alias("place"), F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect()
     bpe = WordBpe(vocabulary)
-    return train_attention(bpe.encode([row["text"] for row in rows]), bpe.library.get_vocab_size())
+    return train_attention(bpe.encode([row["text"] for row in sorted(rows)]), bpe.library.get_vocab_size())
 
 
 def score_documents(docs: DataFrame, held_out: Column, vocabulary: str,
@@ -66,7 +71,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str,
     tokens, kinds = words + ends, distinct + (ends > 0)
     common = counts.filter(F.col("n") * COMMON_SHARE >= words).toPandas().sort_values("word")
     shared = spark.sparkContext.broadcast(
-        (vocabulary, fit_attention(training, vocabulary, sample_documents), common["word"].to_numpy(), common["n"].to_numpy()))
+        (vocabulary, fit_attention(training, ends, vocabulary, sample_documents), common["word"].to_numpy(), common["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model, keys, known = shared.value
