@@ -102,7 +102,7 @@ def near_links(docs: DataFrame, sketches: DataFrame, least: float = SIMILARITY)
                   .filter("n > 1").select("entry", "hub_id"), "near")
     pairs = stored(entries.join(hubs, "entry").filter("doc_id != hub_id").select("doc_id", "hub_id").distinct(), "near")
     named = pairs.select("doc_id").union(pairs.select("hub_id")).distinct()
-    texts = stored(docs.join(named, "doc_id", "left_semi"), "near")
+    texts = stored(docs.join(named.hint("merge"), "doc_id", "left_semi"), "near")
     hub_texts = texts.select(F.col("doc_id").alias("hub_id"), F.col("text").alias("hub_text"))
     compared = pairs.join(texts, "doc_id").join(hub_texts, "hub_id").mapInArrow(
         _align, "doc_id long, hub_id long, similarity double")
