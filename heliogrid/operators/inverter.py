@@ -60,14 +60,15 @@ def inverter_wide(flows: DataFrame) -> DataFrame:
     """One row per site and time with a column per flow code (largest over kinds).
 
     The pivot values are listed, so Spark aggregates in one pass; the two
-    lower-case codes are renamed first so no two columns differ only by case.
+    lower-case codes are renamed first so no two columns differ only by case.  A
+    time with only unlisted codes keeps its row, with every listed flow null.
     """
     names = [wide_column(c) for c in FLOW_CODES]
     code = F.col("code")
     renamed = code
     for lower, column in LOWER_CASE_CODES.items():
         renamed = F.when(code == lower, F.lit(column)).otherwise(renamed)
-    pivoted = (flows.withColumn("code", renamed).where(F.col("code").isin(names))
+    pivoted = (flows.withColumn("code", renamed)
                .groupBy("inst", "ts").pivot("code", names).agg(F.max("value")))
     return pivoted.select("inst", "ts", *[F.col(c).cast("double").alias(c) for c in names])
 

@@ -28,30 +28,26 @@ def _dense(x: Column, weights: Column, bias: Column, activation: Column) -> Colu
 
 
 def network_row(weights: DataFrame) -> DataFrame:
-    """The three layers of the stored network side by side in one row."""
-    layers = {}
-    for n in (1, 2, 3):
-        layers[n] = weights.where(F.col("layer") == n).select(
-            F.lit(1).alias("_k"), F.col("weights").alias(f"w{n}"), F.col("bias").alias(f"b{n}"),
-            F.col("activation").alias(f"a{n}"))
-    return layers[1].join(layers[2], "_k").join(layers[3], "_k")
+    """The stored layers in order, as one array in one row."""
+    layer = F.struct("layer", "weights", "bias", "activation")
+    return weights.agg(F.array_sort(F.collect_list(layer)).alias("layers")).withColumn("_k", F.lit(1))
 
 
 def score_price_level(features: DataFrame, weights: DataFrame) -> DataFrame:
     """Predicted level: position of the largest output (first on ties).
 
-    A feature array with a null entry, or of a width other than the network's
-    input, gets a null prediction.
+    The features are folded through the layers, so each layer is computed once.  A
+    feature array with a null entry, or of a width other than the network's input, gets
+    a null prediction.
     """
-    net = F.broadcast(network_row(weights))
     x = F.col("features")
-    width = F.size(F.try_element_at(F.col("w1"), F.lit(1)))
+    width = F.size(F.try_element_at(F.try_element_at(F.col("layers"), F.lit(1))["weights"], F.lit(1)))
     valid = (F.size(x) == width) & ~F.exists(x, lambda v: v.isNull())
-    h1 = _dense(x, F.col("w1"), F.col("b1"), F.col("a1"))
-    h2 = _dense(h1, F.col("w2"), F.col("b2"), F.col("a2"))
-    z = _dense(h2, F.col("w3"), F.col("b3"), F.col("a3"))
-    level = (F.array_position(z, F.array_max(z)) - 1).cast("int")
-    return (features.withColumn("_k", F.lit(1)).join(net, "_k")
+    level = F.aggregate(
+        F.col("layers"), x.cast("array<double>"),
+        lambda values, layer: _dense(values, layer["weights"], layer["bias"], layer["activation"]),
+        lambda out: (F.array_position(out, F.array_max(out)) - 1).cast("int"))
+    return (features.withColumn("_k", F.lit(1)).join(F.broadcast(network_row(weights)), "_k")
             .select("day", "geo_name", "price_level",
                     F.when(valid, level).alias("predicted_level")))
 

@@ -38,15 +38,27 @@ def resend_originals(accepted: DataFrame) -> DataFrame:
                     F.col("o.received_at").alias("original_received_at")))
 
 
+# One hot body may make up much of the topic, so its messages are dealt over this many
+# partitions; only the originals of repeated bodies are copied to each of them.
+BODY_SPLITS = 16
+
+
+def _with_originals(accepted: DataFrame, how: str) -> DataFrame:
+    """Every message with the original of its body, where the body was sent before."""
+    splits = F.sequence(F.lit(0).cast("long"), F.lit(BODY_SPLITS - 1).cast("long"))
+    originals = resend_originals(accepted).withColumn("split", F.explode(splits))
+    dealt = accepted.withColumn("split", F.pmod(F.xxhash64("msg_id"), F.lit(BODY_SPLITS)))
+    return dealt.join(originals, ["digest", "split"], how).drop("split")
+
+
 def resent_messages(parsed: DataFrame) -> DataFrame:
     """Messages whose body repeats another accepted message byte for byte.
 
-    Each message joins its body's original; the join runs under adaptive
-    broadcast or skew-join splitting, so a hot body does not stall one task.
+    Each message joins its body's original; a hot body is spread over several tasks.
     """
     accepted = accepted_with_digest(parsed)
     delay = (F.unix_micros("received_at") - F.unix_micros("original_received_at")) / F.lit(1e6)
-    return (accepted.join(resend_originals(accepted), "digest")
+    return (_with_originals(accepted, "inner")
             .where(F.col("msg_id") != F.col("original_msg_id"))
             .select("msg_id", "original_msg_id", delay.cast("double").alias("delay_seconds")))
 
@@ -54,8 +66,7 @@ def resent_messages(parsed: DataFrame) -> DataFrame:
 def installation_data_quality(parsed: DataFrame) -> DataFrame:
     """Per-installation health: volume, resends, late arrivals, missing measures, clock faults."""
     accepted = accepted_with_digest(parsed)
-    flagged = accepted.join(resend_originals(accepted).select("digest", "original_msg_id"),
-                            "digest", "left")
+    flagged = _with_originals(accepted, "left")
     resent = F.col("original_msg_id").isNotNull() & (F.col("msg_id") != F.col("original_msg_id"))
     fault = ((F.col("event_time") < F.lit(CLOCK_FLOOR).cast("timestamp"))
              | (F.col("event_time") > F.col("received_at") + F.expr("INTERVAL 1 DAY")))

@@ -61,17 +61,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 WRITE_SPLITS = 8
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite",
+                      overwrite: str = "static") -> None:
     """Write ``df`` partitioned by ``partition_col`` with few files per partition.
 
     Rows are clustered by the partition value plus a hash salt of the row: a
     partition receives at most ``WRITE_SPLITS`` files instead of one per
     upstream task, and a hot partition is written by several tasks.  Adaptive
     execution coalesces the small shuffle partitions of ordinary ones.
+    ``overwrite='dynamic'`` replaces only the partitions present in ``df``; it is set
+    on this write alone, so concurrent writers do not affect each other.
     """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SPLITS))
     (df.repartition(F.col(partition_col), salt)
-     .write.mode(mode).partitionBy(partition_col).parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", overwrite)
+     .partitionBy(partition_col).parquet(path))
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
@@ -81,6 +85,9 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     ``updates`` must carry ``partition_col`` and hold one row per key.  Only the
     partitions present in ``updates`` are rewritten.
     """
+    # The updates are read several times below; compute them once.
+    checkpoint_root(spark)
+    updates = updates.checkpoint(eager=True)
     if not _exists(spark, path):
         write_partitioned(updates, path, partition_col)
         return spark.read.parquet(path)
@@ -91,14 +98,8 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
               .unionByName(updates.select(*store.columns)))
     # Spark cannot overwrite partitions it is reading from: cut the lineage with
     # a reliable checkpoint in the shared checkpoint folder, then swap them in.
-    checkpoint_root(spark)
     staged = merged.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_partitioned(staged.select(*store.columns), path, partition_col)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_partitioned(staged.select(*store.columns), path, partition_col, overwrite="dynamic")
     return spark.read.parquet(path)
 
 

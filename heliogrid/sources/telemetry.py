@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from heliogrid.functions.timekeys import parse_event_time
 
-# Declared message schema; `_unreadable` receives bodies that are not JSON objects.
-MESSAGE_SCHEMA = (
-    "guid string, Location string, eventTime string, consumed string, generated string, "
-    "payload struct<data: struct<consumed: string, generated: string>>, _unreadable string"
-)
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
+# A body is read as the only element of an array, so that text after the object is an error.
+# The payload stays text: a message whose payload is no object is still a message.
+MESSAGE_SCHEMA = ("array<struct<guid: string, Location: string, eventTime: string, "
+                  "consumed: string, generated: string, payload: string>>")
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+TEXT_GUID = r'"guid"\s*:\s*"'
+PLAIN_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
 READING_COLUMNS = ("msg_id", "inst", "location", "event_time", "consumed", "generated", "received_at")
 
@@ -30,7 +31,8 @@ BAD_TIME = "bad_time"
 
 def _measure(flat: Column, nested: Column) -> Column:
     """The top-level value when present and non-null, else the nested one, as a double."""
-    return F.coalesce(flat, nested).try_cast("double")
+    value = F.coalesce(flat, nested)
+    return F.when(value.rlike(PLAIN_NUMBER), value.try_cast("double"))
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
@@ -39,16 +41,17 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     Input columns: ``msg_id, received_at, body``.  Output: the reading columns plus
     ``body`` and ``reason``.  Rows that repeat a msg_id are not removed here.
     """
-    msg = F.from_json(F.col("body"), MESSAGE_SCHEMA, JSON_OPTIONS)
+    messages = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), MESSAGE_SCHEMA, JSON_OPTIONS)
     # The parse sits in a one-element Generate: filters on its fields (such as
     # the reason) are never pushed below it, so Catalyst cannot inline the
     # parse into a pushed-down condition and each body is parsed exactly once.
     # Landed messages always carry an id; stating it here keeps every use of the
     # parsed frame identical, so Spark can reuse its exchanges across branches.
     parsed = (raw.where(F.col("msg_id").isNotNull())
-              .select("msg_id", "received_at", "body", F.explode(F.array(msg)).alias("m")))
-    is_object = F.col("m").isNotNull() & F.col("m._unreadable").isNull()
-    guid = F.col("m.guid")
+              .select("msg_id", "received_at", "body", F.explode(F.array(messages)).alias("all"))
+              .select("msg_id", "received_at", "body", F.size("all").alias("n"), F.get("all", F.lit(0)).alias("m")))
+    is_object = (F.col("n") == 1) & F.col("m").isNotNull()
+    guid = F.when(F.col("body").rlike(TEXT_GUID), F.col("m.guid"))
     event_time = parse_event_time(F.col("m.eventTime"))
     reason = (F.when(~is_object, F.lit(NOT_OBJECT))
               .when(guid.isNull() | (guid == ""), F.lit(MISSING_GUID))
@@ -58,8 +61,8 @@ def parse_messages(raw: DataFrame) -> DataFrame:
         guid.alias("inst"),
         F.col("m.Location").alias("location"),
         event_time.alias("event_time"),
-        _measure(F.col("m.consumed"), F.col("m.payload.data.consumed")).alias("consumed"),
-        _measure(F.col("m.generated"), F.col("m.payload.data.generated")).alias("generated"),
+        _measure(F.col("m.consumed"), F.get_json_object("m.payload", "$.data.consumed")).alias("consumed"),
+        _measure(F.col("m.generated"), F.get_json_object("m.payload", "$.data.generated")).alias("generated"),
         "received_at",
         "body",
         reason.alias("reason"),

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from heliogrid.operators import energy, state
@@ -37,19 +38,19 @@ def test_csv_export_decimal_comma(spark, scratch_dir):
     assert '"1,5"' in text or "1,5" in text
 
 
-def _stage_topic(data_root: str, folder: str, parts: int = 3) -> None:
-    """Split the landed topic into files in landing order, as a broker would hand them over."""
+def _land(data_root: str, folder: str, numbers: range, parts: int = 4) -> None:
+    """Land some of the topic's files.  Messages are dealt over the files out of order, so
+    every file holds old and new ones, and copies of a message lie in different files."""
     table = pq.read_table(table_path(os.path.join(data_root, "sf0.001"), "meter_messages"))
-    table = table.sort_by("received_at")
+    table = table.take(np.random.default_rng(4).permutation(table.num_rows))
     step = (table.num_rows + parts - 1) // parts
-    os.makedirs(folder)
-    for i in range(parts):
+    os.makedirs(folder, exist_ok=True)
+    for i in numbers:
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
 def test_archive_and_totals_survive_restart(spark, data_root, scratch_dir):
     topic = os.path.join(scratch_dir, "topic")
-    _stage_topic(data_root, topic)
     paths = stream.StreamPaths(os.path.join(scratch_dir, "run"))
     tables = os.path.join(data_root, "sf0.001")
     stream.seed_state_store(spark, spark.read.parquet(table_path(tables, "hourly_state")), paths)
@@ -57,8 +58,9 @@ def test_archive_and_totals_survive_restart(spark, data_root, scratch_dir):
     def source():
         return stream.telemetry_source(spark, "parquet", path=topic, max_files_per_trigger=1)
 
-    # First run: one file, then stop; the restart resumes from the checkpoints.
-    for _ in range(2):
+    # The queries stop after two files; the restart finds two more.
+    for numbers in (range(2), range(2, 4)):
+        _land(data_root, topic, numbers)
         a = stream.start_archive_stream(source(), paths, available_now=True)
         t = stream.start_totals_stream(source(), paths, available_now=True)
         a.awaitTermination()

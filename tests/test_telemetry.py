@@ -87,3 +87,15 @@ def test_resent_messages(spark):
     got = sorted((r.msg_id, r.original_msg_id, r.delay_seconds)
                  for r in quality.resent_messages(raw).collect())
     assert got == [(1, 3, 5.0), (2, 3, 95.0)]
+
+
+def test_odd_but_valid_objects_and_near_misses(spark):
+    # Messages made up for the test.
+    head = '{"guid": "a", "eventTime": "2024-03-04 10:15:00", '
+    bodies = [head + '"consumed": 1, "payload": "text"}', head + '"consumed": 1, "payload": {"data": [1]}}',
+              head + '"consumed": "1.5d"}', head + '"consumed": 1} junk', head + '"consumed": 1}, {}',
+              "{'guid': 'a', 'eventTime': '2024-03-04 10:15:00'}", '{"guid": 7, "eventTime": "2024-03-04 10:15:00"}']
+    raw = spark.createDataFrame([(i, T, body) for i, body in enumerate(bodies)], "msg_id long, received_at timestamp, body string")
+    rows = {r["msg_id"]: (r["reason"], r["consumed"]) for r in telemetry.parse_messages(raw).collect()}
+    assert [rows[i] for i in range(3)] == [(None, 1.0), (None, 1.0), (None, None)]
+    assert [rows[i][0] for i in range(3, 7)] == ["not_object", "not_object", "not_object", "missing_guid"]
