@@ -32,8 +32,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 def keep_documents(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``kept_ids``, without repeated rows.
 
-    Null ids match each other.  The join has already hashed the rows by id, so dropping rows
-    that repeat an id and its text moves no text again.
+    Null ids match each other.  Rows that repeat both id and text are reduced to one.
     """
     ids = kept_ids.select(F.col("doc_id").alias("_kept_doc_id"))
     matched = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_doc_id"]), "left_semi")

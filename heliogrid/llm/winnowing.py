@@ -23,7 +23,7 @@ _LAST_POSITION = (1 << _POSITION_BITS) - 1
 
 
 def fingerprint(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS) -> Column:
-    """The selected grams of a text: an array of ``hash`` (64 bits) and ``pos`` (gram number).
+    """The selected grams of a text: arrays ``hash`` (64 bits) and ``pos`` (gram numbers).
 
     A text of fewer than ``gram`` words has one gram, all of its words; so has an empty one.
     """
@@ -43,8 +43,8 @@ def fingerprint(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS
     def located(hashes: Column) -> Column:
         positions = F.transform(let(ordered(hashes), least_of_windows), lambda key: (
             F.lit(_LAST_POSITION) - key.bitwiseAND(F.lit(_LAST_POSITION))).cast("int"))
-        return F.transform(positions, lambda pos: F.struct(
-            F.element_at(hashes, pos + 1).alias("hash"), pos.alias("pos")))
+        return let(positions, lambda chosen: F.struct(
+            F.transform(chosen, lambda pos: F.element_at(hashes, pos + 1)).alias("hash"), chosen.alias("pos")))
 
     words = F.array_remove(F.split(text, r"\s+"), "")
     return let(words, lambda w: let(grams(w), located))
@@ -52,14 +52,13 @@ def fingerprint(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS
 
 def likeness(left: Column, right: Column) -> Column:
     """Shared hashes over all hashes of two fingerprints, from 0 to 1."""
-    a, b = left["hash"], right["hash"]
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
 
 
 def as_text(prints: Column) -> Column:
     """A fingerprint as ``position:hash`` words."""
-    return F.array_join(F.transform(prints, lambda p: F.concat(
-        p["pos"].cast("string"), F.lit(":"), F.hex(p["hash"]))), " ")
+    return F.array_join(F.transform(prints["hash"], lambda h, i: F.concat(
+        F.get(prints["pos"], i).cast("string"), F.lit(":"), F.hex(h))), " ")
 
 
 def preceding_documents(docs: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def compare_edited(docs: DataFrame) -> DataFrame:
         stored(preceding_documents(docs), "order"), "doc_id")
     half = F.floor(F.col("n_chars") / 2).cast("int")
     following = placed.select(
-        F.col("before_id").alias("doc_id"), F.col("prints").alias("next_prints"),
+        F.col("before_id").alias("doc_id"), F.col("prints.hash").alias("next_hashes"),
         F.left("text", F.floor(F.col("before_chars") / 2).cast("int")).alias("next_start"))
     pairs = placed.select("doc_id", "text", "prints", F.char_length("text").alias("n_chars")).join(
         following, "doc_id")
@@ -104,5 +103,5 @@ def compare_edited(docs: DataFrame) -> DataFrame:
         F.left("text", F.col("n_chars") - half), F.col("next_start")))
     return edited.withColumn("edited_prints", fingerprint(F.col("edited_text"))).select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_text", "prints", "edited_prints",
-        likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
-        likeness(F.col("prints"), F.col("next_prints")).alias("near_next"))
+        likeness(F.col("prints.hash"), F.col("edited_prints.hash")).alias("near_edited"),
+        likeness(F.col("prints.hash"), F.col("next_hashes")).alias("near_next"))
