@@ -91,14 +91,15 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     in the order.  A null text counts as empty.  Ids must be unique.
     """
     docs = texts_of(docs).filter("doc_id IS NOT NULL")
-    placed = docs.withColumn("prints", fingerprint(F.col("text"))).join(
-        stored(preceding_documents(docs), "order"), "doc_id")
-    half = F.floor(F.col("n_chars") / 2).cast("int")
+    # Both joins read the texts by doc_id, so Spark shuffles them once; fingerprints are
+    # computed behind the joins and only the next document's hashes travel.
+    placed = docs.join(stored(preceding_documents(docs), "order"), "doc_id")
     following = placed.select(
-        F.col("before_id").alias("doc_id"), F.col("prints.hash").alias("next_hashes"),
+        F.col("before_id").alias("doc_id"), fingerprint(F.col("text"))["hash"].alias("next_hashes"),
         F.left("text", F.floor(F.col("before_chars") / 2).cast("int")).alias("next_start"))
-    pairs = placed.select("doc_id", "text", "prints", F.char_length("text").alias("n_chars")).join(
-        following, "doc_id")
+    pairs = docs.join(following, "doc_id").withColumns(
+        {"n_chars": F.char_length("text"), "prints": fingerprint(F.col("text"))})
+    half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = pairs.withColumn("edited_text", F.concat(
         F.left("text", F.col("n_chars") - half), F.col("next_start")))
     return edited.withColumn("edited_prints", fingerprint(F.col("edited_text"))).select(
