@@ -56,8 +56,9 @@ def train_price_level(labelled: DataFrame, hidden=HIDDEN_LAYERS, max_iter: int =
                       seed: int = 7) -> DataFrame:
     """Train the classifier with MLlib and return it in the stored weights layout.
 
-    Rows with a null level are skipped and missing features read as 0.  Hidden
-    layers are sigmoid (MLlib's choice); the output layer is linear, whose
+    Rows with a null level are skipped and missing features read as their mean.  Inputs
+    are standardised for the fit, and the scaling is folded into the first layer, so the
+    stored network takes raw features.  Hidden layers are sigmoid (MLlib's choice); the output layer is linear, whose
     argmax equals the softmax argmax.  ``labels`` maps an output position to
     its price level.
     """
@@ -65,16 +66,23 @@ def train_price_level(labelled: DataFrame, hidden=HIDDEN_LAYERS, max_iter: int =
     from pyspark.ml.feature import StringIndexer
     from pyspark.ml.functions import array_to_vector
 
-    rows = (labelled.where(F.col("price_level").isNotNull())
-            .select("price_level",
-                    array_to_vector(F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))))
-                    .alias("x")))
+    levelled = labelled.where(F.col("price_level").isNotNull())
+    # One row per network input reaches the driver.
+    inputs = (levelled.select(F.posexplode("features").alias("at", "v")).groupBy("at")
+              .agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("spread")).orderBy("at").collect())
+    means = [r["mean"] or 0.0 for r in inputs]
+    spreads = [r["spread"] or 1.0 for r in inputs]
+
+    def standardised(v, at):
+        mean = F.get(F.lit(means), at)
+        return (F.coalesce(v, mean) - mean) / F.get(F.lit(spreads), at)
+
+    rows = levelled.select("price_level", array_to_vector(F.transform("features", standardised)).alias("x"))
     indexer = StringIndexer(inputCol="price_level", outputCol="label",
                             stringOrderType="alphabetAsc").fit(rows)
     labels = list(indexer.labels)
     indexed = indexer.transform(rows)
-    width = len(indexed.select("x").first()["x"])
-    layers = [width, *hidden, len(labels)]
+    layers = [len(inputs), *hidden, len(labels)]
     mlp = MultilayerPerceptronClassifier(featuresCol="x", labelCol="label", layers=layers,
                                          maxIter=max_iter, seed=seed, solver="l-bfgs")
     flat = mlp.fit(indexed).weights.toArray().tolist()
@@ -85,6 +93,9 @@ def train_price_level(labelled: DataFrame, hidden=HIDDEN_LAYERS, max_iter: int =
         offset += n_in * n_out
         b = flat[offset:offset + n_out]
         offset += n_out
+        if n == 1:
+            w = [[v / s for v, s in zip(unit, spreads)] for unit in w]
+            b = [v - sum(x * m for x, m in zip(unit, means)) for v, unit in zip(b, w)]
         out.append((n, w, b, "sigmoid" if n < len(layers) - 1 else "none", labels))
     spark = labelled.sparkSession
     return spark.createDataFrame(

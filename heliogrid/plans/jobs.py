@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, tables_dir)`` and returns the job's result as a
 lazy DataFrame; nothing is collected to the driver.  Jobs that also persist
-their result (upserts, exports) have a ``run_*`` variant taking target paths.
+their result (upserts, exports) have a ``run_*`` or ``export_*`` variant taking the
+target path, by default a new folder below the checkpoint root.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from heliogrid.operators import (battery, energy, features, forecast, inverter, models, price_model,
-                                 prices, quality, state, weather)
-from heliogrid.session import run_folder, use_utc
+from heliogrid.operators import (battery, energy, features, forecast, inverter, models, plan_audit,
+                                 price_model, prices, quality, state, weather)
+from heliogrid.session import checkpoint_root, run_folder, use_utc
 from heliogrid.sources import payloads, sinks, telemetry
 from heliogrid.sources.tables import read_table, spread_for_parsing
 
@@ -47,6 +48,19 @@ def cloud_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cloud_forecasts")
 
 
+def _computed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once, for a job that both stores and returns them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _exported(rows: DataFrame, name: str, export_dir: str | None, **layout) -> DataFrame:
+    """Export the rows as run-stamped CSV and return them."""
+    rows = _computed(rows)
+    sinks.write_csv(rows, export_dir or run_folder(rows.sparkSession, name), stamp=sinks.run_stamp(), **layout)
+    return rows
+
+
 # --- telemetry ----------------------------------------------------------------------
 
 def parse_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,15 +213,19 @@ def hourly_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.merge_hourly_state(stored, state.state_rows(hourly(spark, tables_dir)))
 
 
-def run_hourly_state_upsert(spark: SparkSession, tables_dir: str, store_path: str) -> DataFrame:
-    """Upsert the hourly totals of the readings into the state store at ``store_path``.
+def run_hourly_state_upsert(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Upsert the hourly totals of the readings into the state store; returns the store.
 
-    The store is partitioned by UTC day; only the days the readings touch are
-    rewritten, and a replay leaves the store unchanged.
+    A new store starts from the landed hourly state.  The store is partitioned by UTC
+    day; only the days the readings touch are rewritten, and a replay leaves it unchanged.
     """
-    updates = state.state_rows(hourly(spark, tables_dir)).withColumn(
-        "day", F.to_date("event_time"))
-    return sinks.upsert(spark, updates, store_path, list(state.STATE_KEY), "day")
+    path = store_path or os.path.join(run_folder(spark, "hourly-state"), "store")
+    updates = state.state_rows(hourly(spark, tables_dir))
+    if not sinks.store_exists(spark, path):
+        updates = state.merge_hourly_state(read_table(spark, tables_dir, "hourly_state"), updates)
+    stored = sinks.upsert(spark, updates.withColumn("day", F.to_date("event_time")), path,
+                          list(state.STATE_KEY), "day")
+    return stored.select(*state.STATE_COLUMNS)
 
 
 def newest_state_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,11 +251,17 @@ def price_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.price_backfill(price_payloads(spark, tables_dir))
 
 
-def run_price_backfill(spark: SparkSession, tables_dir: str, export_dir: str,
-                       full_months: bool = True) -> str:
-    """Export the backfilled daily prices as CSV with a header; returns the folder."""
+def export_price_backfill(spark: SparkSession, tables_dir: str, export_dir: str | None = None,
+                          full_months: bool = True) -> DataFrame:
+    """Export the backfilled daily prices as CSV with a header; returns them."""
     daily = prices.price_backfill(price_payloads(spark, tables_dir), full_months=full_months)
-    return sinks.write_csv(daily, export_dir, stamp=sinks.run_stamp())
+    return _exported(daily, "price-backfill", export_dir)
+
+
+def energy_cost_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What electricity costs each installation per month, and what solar and battery save."""
+    return plan_audit.energy_cost_savings(battery_history_replay(spark, tables_dir),
+                                          price_payloads(spark, tables_dir))
 
 
 # --- weather and price features -----------------------------------------------------
@@ -250,10 +274,9 @@ def station_days_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.station_days_clean(station_payloads(spark, tables_dir))
 
 
-def run_station_days_export(spark: SparkSession, tables_dir: str, export_dir: str) -> str:
-    """Export clean station days as CSV with a header and decimal commas."""
-    return sinks.write_csv(station_days_clean(spark, tables_dir), export_dir, decimal_comma=True,
-                           stamp=sinks.run_stamp())
+def export_station_days(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Export clean station days as CSV with a header and decimal commas; returns them."""
+    return _exported(station_days_clean(spark, tables_dir), "station-days", export_dir, decimal_comma=True)
 
 
 def station_altitude_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,6 +331,11 @@ def run_weather_forecast_ingest(spark: SparkSession, tables_dir: str, export_dir
                            stamp=stamp or sinks.run_stamp())
 
 
+def export_weather_forecasts(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Export the aligned forecast rows as run-stamped CSV; returns them."""
+    return _exported(weather_forecast_ingest(spark, tables_dir), "weather-forecasts", export_dir)
+
+
 # --- inverter statistics ------------------------------------------------------------
 
 def inverter_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,6 +358,11 @@ def run_inverter_ingest(spark: SparkSession, tables_dir: str, export_dir: str,
                            stamp=stamp or sinks.run_stamp())
 
 
+def export_inverter_flows(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Export the wide inverter rows as run-stamped CSV with three decimals; returns them."""
+    return _exported(inverter_ingest(spark, tables_dir), "inverter-flows", export_dir, scale=3)
+
+
 def inverter_range_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All series (no code, kind or range given); see the operator for parameters."""
     return inverter.inverter_range_select(inverter_flows(spark, tables_dir))
@@ -413,6 +446,23 @@ def fleet_consumption_training(spark: SparkSession, tables_dir: str) -> DataFram
     return models.train_consumption_models(consumption_features(spark, tables_dir))
 
 
+def run_consumption_training(spark: SparkSession, tables_dir: str, model_store: str | None = None) -> DataFrame:
+    """Fit every consumption model and upsert them into the model store; returns the fits."""
+    return _train_into_store(spark, fleet_consumption_training(spark, tables_dir), "consumption", model_store)
+
+
+def run_generation_training(spark: SparkSession, tables_dir: str, model_store: str | None = None) -> DataFrame:
+    """Fit the generation model and upsert it into the model store; returns the fit."""
+    return _train_into_store(spark, generation_model_training(spark, tables_dir), "generation", model_store)
+
+
+def _train_into_store(spark: SparkSession, fitted: DataFrame, kind: str, model_store: str | None) -> DataFrame:
+    fitted = _computed(fitted)
+    path = model_store or os.path.join(run_folder(spark, f"{kind}-models"), "store")
+    sinks.upsert(spark, _stored(fitted, kind), path, ["model_key"], "bucket")
+    return fitted
+
+
 def untrainable_installations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Installations skipped by the fleet training, reported instead of failing it."""
     readings = meter_readings(spark, tables_dir)
@@ -441,15 +491,30 @@ def run_model_training(spark: SparkSession, tables_dir: str, store_path: str) ->
     return sinks.upsert(spark, fitted, store_path, ["model_key"], "bucket").drop("bucket")
 
 
+PLAN_COLUMNS = ("inst", "hour_ts", "hour", "gen", "consm", *battery.PLAN_VALUES)
+
+
 def run_plan_upsert(spark: SparkSession, plan: DataFrame, store_path: str) -> DataFrame:
     """Upsert plan rows by installation and hour of day, so the newest plan replaces the old."""
     return sinks.upsert(spark, plan.withColumn("bucket", _bucket("inst")), store_path,
-                        ["inst", "hour"], "bucket").drop("bucket")
+                        ["inst", "hour"], "bucket").select(*PLAN_COLUMNS)
+
+
+def run_fleet_energy_plan(spark: SparkSession, tables_dir: str, plan_store: str | None = None) -> DataFrame:
+    """Compute the fleet plan under the stored models and upsert it; returns the plan store."""
+    return run_plan_upsert(spark, fleet_energy_plan(spark, tables_dir),
+                           plan_store or os.path.join(run_folder(spark, "fleet-plan"), "store"))
+
+
+def plan_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored plan version, and how the forecast of each hour changed."""
+    use_utc(spark)
+    return plan_audit.plan_store_history(read_table(spark, tables_dir, "energy_plans"))
 
 
-def run_fleet_energy_plan(spark: SparkSession, tables_dir: str, plan_store: str) -> DataFrame:
-    """Compute the fleet plan under the stored models and upsert it into ``plan_store``."""
-    return run_plan_upsert(spark, fleet_energy_plan(spark, tables_dir), plan_store)
+def plan_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the stored plans against what was measured, by hours planned ahead."""
+    return plan_audit.plan_accuracy(read_table(spark, tables_dir, "energy_plans"), hourly(spark, tables_dir))
 
 
 def retrain_and_plan(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -464,5 +529,4 @@ def retrain_and_plan(spark: SparkSession, tables_dir: str, store_root: str | Non
     seed_model_store(spark, tables_dir, model_store)
     updated = run_model_training(spark, tables_dir, model_store)
     plan = forecast.energy_plan(plan_inputs_from(spark, tables_dir, updated))
-    stored = run_plan_upsert(spark, plan, plan_store)
-    return stored.select("inst", "hour_ts", "hour", "gen", "consm", *battery.PLAN_VALUES)
+    return run_plan_upsert(spark, plan, plan_store)

@@ -2,9 +2,10 @@
 
 Plain Parquet has no MERGE, so an upsert rewrites only the partitions its
 updates touch: the touched partitions of the store are read, rows whose key is
-updated are dropped, the updates are added, the result is checkpointed below the
-checkpoint root and then swapped in with dynamic partition overwrite.  Re-running
-the same updates produces the same store.
+updated are dropped, the updates are added, and the result is staged below the
+checkpoint root and then swapped in with dynamic partition overwrite.  A note
+beside the store names the staged rows during the swap, so the next upsert can
+finish one that was interrupted.  Re-running the same updates produces the same store.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from heliogrid.session import checkpoint_root
+from heliogrid.session import checkpoint_root, run_folder
 
 
 def run_stamp(now: dt.datetime | None = None) -> str:
@@ -48,7 +49,7 @@ def write_csv(df: DataFrame, path: str, scale: int | None = None, decimal_comma:
     return target
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def store_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -56,50 +57,68 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-# Write tasks a single partition value may be split across, so that one very
-# large partition (a hot day) is not written by one task.
-WRITE_SPLITS = 8
-
-
 def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite",
                       overwrite: str = "static") -> None:
     """Write ``df`` partitioned by ``partition_col`` with few files per partition.
 
-    Rows are clustered by the partition value plus a hash salt of the row: a
-    partition receives at most ``WRITE_SPLITS`` files instead of one per
-    upstream task, and a hot partition is written by several tasks.  Adaptive
-    execution coalesces the small shuffle partitions of ordinary ones.
+    Rows are rebalanced by the partition value: adaptive execution merges small
+    partitions into one task and splits a large one over as many as its size needs.
     ``overwrite='dynamic'`` replaces only the partitions present in ``df``; it is set
     on this write alone, so concurrent writers do not affect each other.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SPLITS))
-    (df.repartition(F.col(partition_col), salt)
+    (df.hint("rebalance", F.col(partition_col))
      .write.mode(mode).option("partitionOverwriteMode", overwrite)
      .partitionBy(partition_col).parquet(path))
 
 
+def _note_swap(spark: SparkSession, path: str, staged: str | None) -> None:
+    """Note beside the store which staged rows are being swapped in, or that none are."""
+    (spark.range(1).select(F.lit(staged).cast("string").alias("staged")).coalesce(1)
+     .write.mode("overwrite").parquet(f"{path.rstrip('/')}_swap"))
+
+
+def _swap_in(spark: SparkSession, path: str, staged: str, partition_col: str) -> None:
+    write_partitioned(spark.read.parquet(staged), path, partition_col, overwrite="dynamic")
+    _note_swap(spark, path, None)
+
+
+def finish_interrupted_upsert(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Repeat the swap of an upsert that stopped after it had begun to replace partitions."""
+    try:
+        notes = spark.read.schema("staged string").parquet(f"{path.rstrip('/')}_swap").collect()
+    except AnalysisException:
+        return
+    for note in notes:
+        if note["staged"]:
+            _swap_in(spark, path, note["staged"], partition_col)
+
+
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
            partition_col: str) -> DataFrame:
     """Replace rows of the store at ``path`` by ``keys`` and add new ones.
 
     ``updates`` must carry ``partition_col`` and hold one row per key.  Only the
-    partitions present in ``updates`` are rewritten.
+    partitions present in ``updates`` are rewritten.  One upsert may run per store at a time.
     """
     # The updates are read several times below; compute them once.
     checkpoint_root(spark)
     updates = updates.checkpoint(eager=True)
-    if not _exists(spark, path):
-        write_partitioned(updates, path, partition_col)
-        return spark.read.parquet(path)
-    store = spark.read.parquet(path)
-    touched = updates.select(partition_col).distinct()
-    merged = (store.join(touched, partition_col, "left_semi")
-              .join(updates.select(*keys), list(keys), "left_anti")
-              .unionByName(updates.select(*store.columns)))
-    # Spark cannot overwrite partitions it is reading from: cut the lineage with
-    # a reliable checkpoint in the shared checkpoint folder, then swap them in.
-    staged = merged.checkpoint(eager=True)
-    write_partitioned(staged.select(*store.columns), path, partition_col, overwrite="dynamic")
+    finish_interrupted_upsert(spark, path, partition_col)
+    if not store_exists(spark, path):
+        merged = updates
+    else:
+        store = spark.read.parquet(path)
+        touched = updates.select(partition_col).distinct()
+        merged = (store.join(touched, partition_col, "left_semi")
+                  .join(updates.select(*keys), list(keys), "left_anti")
+                  .unionByName(updates.select(*store.columns))
+                  .select(*store.columns))
+    # Spark cannot overwrite partitions it is reading from, and replacing a partition is
+    # not atomic: the merged rows are complete in the shared folder before the swap begins.
+    staged = run_folder(spark, "upsert")
+    merged.write.parquet(staged)
+    _note_swap(spark, path, staged)
+    _swap_in(spark, path, staged, partition_col)
     return spark.read.parquet(path)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 TABLES = (
     "meter_messages", "hourly_state", "generation_history", "cloud_forecasts",
     "energy_models", "price_responses", "station_responses", "forecast_responses",
-    "inverter_responses", "sites", "nn_weights",
+    "inverter_responses", "sites", "nn_weights", "energy_plans",
 )
 
 

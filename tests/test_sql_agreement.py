@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from heliogrid.operators import energy_sql, forecast_sql, payload_jobs_sql
+from heliogrid.operators import energy_sql, forecast_sql, payload_jobs_sql, plan_audit_sql
 from heliogrid.plans import jobs
 from heliogrid.sources import payloads_sql, telemetry_sql
 from tests.support import duckdb_frame, frame_differences
@@ -57,6 +57,9 @@ CASES = [
     ("reporting_sites", payload_jobs_sql.REPORTING_SITES_SQL, ["user_id", "inst"]),
     ("reporting_site_daily_energy", payload_jobs_sql.REPORTING_SITE_DAILY_ENERGY_SQL,
      ["user_id", "inst", "day", "code"]),
+    ("energy_cost_savings", plan_audit_sql.ENERGY_COST_SAVINGS_SQL, ["inst", "month"]),
+    ("plan_store_history", plan_audit_sql.PLAN_STORE_HISTORY_SQL, ["inst", "planned_at", "hour_ts"]),
+    ("plan_accuracy", plan_audit_sql.PLAN_ACCURACY_SQL, ["inst", "lead_hours"]),
 ]
 
 
