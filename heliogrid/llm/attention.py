@@ -2,7 +2,8 @@
 
 To predict the next id, the last one attends to the ids before it within a window; each
 attended id casts its own distribution over what follows, one for the adjacent place and one
-for places further back, and the attention weights mix them.  The result is a proper
+for places further back, and the attention weights mix them.  The adjacent place's distribution
+is refined by the id before it, from counts over a whole corpus.  The result is a proper
 probability at every step.  Windows overlap by half, so every id is predicted once, from at
 least half a window.
 """
@@ -13,12 +14,41 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from heliogrid.llm.lexicon import find, hash_slots
+
 TARGETS = 4                  # ids predicted per window; a window is twice as long
 HEAD_IDS = 2047              # ids with distributions of their own; all others share one
 WIDTH = 8                    # length of the query and key vectors
 ROUNDS = 5
 SMOOTHING = 5.0
-BATCH_WINDOWS = 4_000
+DISCOUNT = 0.75              # taken from every count of an id after two others, for ids not seen there
+BATCH_WINDOWS = 32_000
+
+
+@dataclass
+class Followers:
+    """What follows two symbols in a row: the share of each listed triple, and the share that is
+    left for all other followers of a pair."""
+
+    triples: np.ndarray
+    slots: np.ndarray
+    share: np.ndarray
+    left: np.ndarray
+
+    @classmethod
+    def counted(cls, size: int, triples: np.ndarray, n: np.ndarray, pairs: np.ndarray, pair_n: np.ndarray) -> Followers:
+        """From the counts of triples and of their pairs; triples that are not listed share what is left."""
+        total = np.ones(size * size)
+        total[pairs] = pair_n
+        share = np.maximum(n - DISCOUNT, 0) / total[triples // size]
+        left = 1 - np.bincount(triples // size, share, size * size)
+        return cls(triples, hash_slots(triples), share.astype(np.float32), left.astype(np.float32))
+
+    def refine(self, pair: np.ndarray, target: np.ndarray, general: np.ndarray) -> np.ndarray:
+        """The chance of each target after its pair, where ``general`` is its chance without the first of them."""
+        at = find(self.triples, self.slots, (pair * round(len(self.left) ** 0.5) + target).ravel()).reshape(pair.shape)
+        listed = np.where(at >= 0, self.share[at], np.float32(0)) if len(self.share) else np.float32(0)
+        return listed + self.left[pair] * general
 
 
 @dataclass
@@ -31,6 +61,15 @@ class AttentionModel:
     distant: np.ndarray
     attend: np.ndarray
     distance: np.ndarray
+    followers: Followers | None = None
+
+    def triples(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Every predicted symbol with the two before it, as one number."""
+        symbols, text = _stream([self.group[t] for t in texts])
+        symbols = symbols.astype(np.int64)
+        inside = (text[2:] == text[1:-1]) & (text[2:] > 0) & (text[2:] <= len(texts))
+        size = len(self.attend)
+        return ((symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:])[inside]
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text: its ids and the end that follows them."""
@@ -52,7 +91,10 @@ class AttentionModel:
         weight /= np.maximum(weight.sum(axis=2, keepdims=True), np.float32(1e-30))
         chance = self.distant.ravel()[context[:, None, :] * size + target[:, :, None]]
         place = np.arange(TARGETS)
-        chance[:, place, place + TARGETS - 1] = self.adjacent.ravel()[asking * size + target]
+        near = self.adjacent.ravel()[asking * size + target]
+        if self.followers:
+            near = self.followers.refine(context[:, TARGETS - 2:-2].astype(np.int64) * size + asking, target, near)
+        chance[:, place, place + TARGETS - 1] = near
         mixed = np.einsum("btc,btc->bt", weight, chance)
         return weight, chance, np.where(mixed > 0, mixed, np.float32(1))
 
@@ -98,7 +140,7 @@ def train_attention(texts: list[np.ndarray], vocabulary_size: int) -> AttentionM
     group = np.full(vocabulary_size, size - 1, np.int32)
     group[head] = np.arange(1, len(head) + 1)
     rare = group == size - 1
-    rare_log = np.where(rare, np.log10((counts + 0.1) / (counts + 0.1)[rare].sum()), 0)
+    rare_log = np.where(rare, np.log10((counts + 0.1) / np.sum(counts + 0.1, where=rare, initial=1e-9)), 0)
 
     symbols, text = _stream([group[t] for t in texts])
     general = np.bincount(symbols, minlength=size) + 0.5

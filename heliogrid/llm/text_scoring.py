@@ -2,7 +2,8 @@
 
 Word counts cover every training document.  The words that make up a millionth of them or
 more, at most a million, go to every task; counts of all other words are joined to the
-documents that use them.  The attention model is fitted to a bounded sample.
+documents that use them.  The queries and keys of the attention model are fitted to a bounded
+sample; which subword follows which two others is counted in every training document.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliogrid.llm.attention import AttentionModel, train_attention
+from heliogrid.llm.attention import AttentionModel, Followers, train_attention
 from heliogrid.llm.bpe import WordBpe
 from heliogrid.llm.frames import stored, texts_of
 from heliogrid.llm.words import folding, hashed_words
@@ -23,6 +24,8 @@ from heliogrid.llm.words import folding, hashed_words
 SAMPLE_DOCUMENTS = 3_000     # training documents that the attention model sees
 SAMPLE_CHARS = 4_000         # characters taken from each of them
 COMMON_SHARE = 1_000_000     # a word is common when it is at least one in so many
+FOLLOWER_SHARE = 2_000_000   # a subword after two others is listed when it is at least one in so many
+COUNTED_TOKENS = 8_000_000   # subwords counted together within a task
 SPACED_WORDS = folding(b" \t\n\v\f\r")
 
 
@@ -53,6 +56,46 @@ def fit_attention(texts: DataFrame, total: int, vocabulary: str, documents: int
     return train_attention(bpe.encode([row["text"] for row in sorted(rows)]), bpe.library.get_vocab_size())
 
 
+def count_triples(texts: DataFrame, model: AttentionModel, vocabulary: str) -> DataFrame:
+    """How often each subword follows each two others in all texts: ``triple``, ``n``."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+
+    def counted(triples: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, n = np.unique(np.concatenate(triples), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n.astype(np.int64))], names=["triple", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, model = shared.value
+        bpe = WordBpe(vocabulary)
+        waiting: list[np.ndarray] = []
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                waiting.append(model.triples(bpe.encode(batch.column("text")[at:at + 500].to_pylist())))
+                if sum(map(len, waiting)) >= COUNTED_TOKENS:
+                    yield counted(waiting)
+                    waiting = []
+        if waiting:
+            yield counted(waiting)
+
+    return texts.select("text").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+
+
+def learn_followers(texts: DataFrame, model: AttentionModel, vocabulary: str) -> AttentionModel:
+    """Add to the model what follows two subwords in all texts.
+
+    Everything is counted; triples rarer than one in ``FOLLOWER_SHARE`` are not listed one by
+    one but share what is left of their pair, so the model stays small enough for every task.
+    """
+    size = len(model.attend)
+    triples = stored(count_triples(texts, model, vocabulary), "triples")
+    total = triples.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = F.col("n") * FOLLOWER_SHARE >= total
+    listed = triples.filter(common).toArrow()
+    pairs = triples.groupBy(F.floor(F.col("triple") / size).alias("pair")).agg(F.sum("n").alias("n")).filter(common).toArrow()
+    model.followers = Followers.counted(size, *(x.to_numpy() for x in (listed["triple"], listed["n"], pairs["pair"], pairs["n"])))
+    return model
+
+
 def score_documents(docs: DataFrame, held_out: Column, vocabulary: str,
                     sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Log10 probabilities of all whole texts, learned from those not ``held_out``.
@@ -69,9 +112,9 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str,
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = training.count()
     tokens, kinds = words + ends, distinct + (ends > 0)
-    common = counts.filter(F.col("n") * COMMON_SHARE >= words).toPandas().sort_values("word")
-    shared = spark.sparkContext.broadcast(
-        (vocabulary, fit_attention(training, ends, vocabulary, sample_documents), common["word"].to_numpy(), common["n"].to_numpy()))
+    common = counts.filter(F.col("n") * COMMON_SHARE >= words).toArrow().sort_by("word")
+    model = learn_followers(training, fit_attention(training, ends, vocabulary, sample_documents), vocabulary)
+    shared = spark.sparkContext.broadcast((vocabulary, model, common["word"].to_numpy(), common["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model, keys, known = shared.value

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from heliogrid.llm import bpe, exact_dedup, jobs, language_id, near_dedup, packing, passages
 from heliogrid.llm import quotations, substring_dedup, text_scoring, winnowing
-from heliogrid.llm.attention import train_attention
+from heliogrid.llm.attention import Followers, train_attention
 from heliogrid.llm.links import chain_roots, connected_components
 from heliogrid.llm.suffixes import repeated_starts
 from heliogrid.session import run_folder
@@ -172,6 +172,22 @@ def test_scores_are_probabilities_and_count_exactly(spark, docs):
     assert familiar > odd
 
 
+def test_followers_share_out_one_whole():
+    size, pick = 5, np.random.default_rng(3)
+    triples, n = np.unique(pick.integers(0, size**3, 200), return_counts=True)
+    pairs, pair_n = np.unique(np.repeat(triples // size, n), return_counts=True)
+    listed = n > 1
+    followers = Followers.counted(size, triples[listed], n[listed], pairs, pair_n)
+    general = np.full(size, 1 / size, np.float32)
+    for pair in range(size * size):
+        assert followers.refine(np.full(size, pair), np.arange(size), general).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_model_beats_word_frequencies_on_held_out_documents(spark, data_root):
+    scores = jobs.document_scores(spark, f"{data_root}/sf0.01").filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert scores[0] > scores[1]
+
+
 def test_languages_are_told_on_held_out_documents(spark, data_root):
     tables = f"{data_root}/sf0.01"
     rows = jobs.document_languages(spark, tables).join(jobs.documents(spark, tables).select("doc_id", "lang"), "doc_id")
