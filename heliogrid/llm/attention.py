@@ -10,7 +10,8 @@ least half a window.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -27,13 +28,12 @@ BATCH_WINDOWS = 32_000
 
 @dataclass
 class Followers:
-    """What follows two symbols in a row: the share of each listed triple, and the share that is
-    left for all other followers of a pair."""
+    """What follows two of ``size`` symbols in a row: the share of each listed triple; what is left
+    of a pair goes to all its other followers.  The wide tables are made where they are used."""
 
+    size: int
     triples: np.ndarray
-    slots: np.ndarray
     share: np.ndarray
-    left: np.ndarray
 
     @classmethod
     def counted(cls, size: int, triples: np.ndarray, n: np.ndarray, pairs: np.ndarray, pair_n: np.ndarray) -> Followers:
@@ -41,12 +41,19 @@ class Followers:
         total = np.ones(size * size)
         total[pairs] = pair_n
         share = np.maximum(n - DISCOUNT, 0) / total[triples // size]
-        left = 1 - np.bincount(triples // size, share, size * size)
-        return cls(triples, hash_slots(triples), share.astype(np.float32), left.astype(np.float32))
+        return cls(size, triples, share.astype(np.float32))
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        return hash_slots(self.triples)
+
+    @cached_property
+    def left(self) -> np.ndarray:
+        return (1 - np.bincount(self.triples // self.size, self.share, self.size**2)).astype(np.float32)
 
     def refine(self, pair: np.ndarray, target: np.ndarray, general: np.ndarray) -> np.ndarray:
         """The chance of each target after its pair, where ``general`` is its chance without the first of them."""
-        at = find(self.triples, self.slots, (pair * round(len(self.left) ** 0.5) + target).ravel()).reshape(pair.shape)
+        at = find(self.triples, self.slots, (pair * self.size + target).ravel()).reshape(pair.shape)
         listed = np.where(at >= 0, self.share[at], np.float32(0)) if len(self.share) else np.float32(0)
         return listed + self.left[pair] * general
 
@@ -59,17 +66,15 @@ class AttentionModel:
     rare_log: np.ndarray
     adjacent: np.ndarray
     distant: np.ndarray
-    attend: np.ndarray
+    query: np.ndarray
+    key: np.ndarray
     distance: np.ndarray
     followers: Followers | None = None
 
-    def triples(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Every predicted symbol with the two before it, as one number."""
-        symbols, text = _stream([self.group[t] for t in texts])
-        symbols = symbols.astype(np.int64)
-        inside = (text[2:] == text[1:-1]) & (text[2:] > 0) & (text[2:] <= len(texts))
-        size = len(self.attend)
-        return ((symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:])[inside]
+    @cached_property
+    def attend(self) -> np.ndarray:
+        """How much each symbol asks for each other one."""
+        return (self.query @ self.key.T).clip(-8, 8).astype(np.float32)
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text: its ids and the end that follows them."""
@@ -99,6 +104,14 @@ class AttentionModel:
         return weight, chance, np.where(mixed > 0, mixed, np.float32(1))
 
 
+def followed_pairs(texts: list[np.ndarray], group: np.ndarray) -> np.ndarray:
+    """Every predicted symbol with the two before it, as one number."""
+    symbols, text = _stream([group[t] for t in texts])
+    symbols, size = symbols.astype(np.int64), HEAD_IDS + 1
+    inside = (text[2:] == text[1:-1]) & (text[2:] > 0) & (text[2:] <= len(texts))
+    return ((symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:])[inside]
+
+
 def _stream(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All texts in a row, each between two end symbols (0), with the number of its text from 1;
     what is never predicted belongs to text 0."""
@@ -151,7 +164,7 @@ def train_attention(texts: list[np.ndarray], vocabulary_size: int) -> AttentionM
     place = np.arange(TARGETS)
     distance[place, place + TARGETS - 1] = 2.5
     model = AttentionModel(group, rare_log, np.tile(general, (size, 1)), np.tile(general, (size, 1)),
-                           np.zeros((size, size), np.float32), distance.astype(np.float32))
+                           query, key, distance.astype(np.float32))
     for _ in range(ROUNDS):
         adjacent, distant, pull = (np.zeros(size * size) for _ in range(3))
         seen_tokens = 0
@@ -167,10 +180,10 @@ def train_attention(texts: list[np.ndarray], vocabulary_size: int) -> AttentionM
             distant += np.bincount(pair.ravel(), share.ravel(), size * size)
             pull += np.bincount((asking[:, :, None] * size + context[:, None, :]).ravel(), slope.ravel(), size * size)
             seen_tokens += target.size
-        model.adjacent, model.distant = (
+        adjacent, distant = (
             ((c.reshape(size, size) + SMOOTHING * general) / (c.reshape(size, size).sum(1, keepdims=True) + SMOOTHING))
             .astype(np.float32) for c in (adjacent, distant))
         pull = pull.reshape(size, size) / (general[:, None] * seen_tokens + SMOOTHING)
         query, key = query + 2 * pull @ key, key + 2 * pull.T @ query
-        model.attend = (query @ key.T).clip(-8, 8).astype(np.float32)
+        model = replace(model, adjacent=adjacent, distant=distant, query=query, key=key)
     return model

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliogrid.llm.attention import AttentionModel, Followers, train_attention
+from heliogrid.llm.attention import AttentionModel, Followers, followed_pairs, train_attention
 from heliogrid.llm.bpe import WordBpe
 from heliogrid.llm.frames import stored, texts_of
 from heliogrid.llm.words import folding, hashed_words
@@ -56,21 +56,21 @@ def fit_attention(texts: DataFrame, total: int, vocabulary: str, documents: int
     return train_attention(bpe.encode([row["text"] for row in sorted(rows)]), bpe.library.get_vocab_size())
 
 
-def count_triples(texts: DataFrame, model: AttentionModel, vocabulary: str) -> DataFrame:
+def count_triples(texts: DataFrame, group: np.ndarray, vocabulary: str) -> DataFrame:
     """How often each subword follows each two others in all texts: ``triple``, ``n``."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, group))
 
     def counted(triples: list[np.ndarray]) -> pa.RecordBatch:
         distinct, n = np.unique(np.concatenate(triples), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n.astype(np.int64))], names=["triple", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model = shared.value
+        vocabulary, group = shared.value
         bpe = WordBpe(vocabulary)
         waiting: list[np.ndarray] = []
         for batch in batches:
             for at in range(0, len(batch), 500):
-                waiting.append(model.triples(bpe.encode(batch.column("text")[at:at + 500].to_pylist())))
+                waiting.append(followed_pairs(bpe.encode(batch.column("text")[at:at + 500].to_pylist()), group))
                 if sum(map(len, waiting)) >= COUNTED_TOKENS:
                     yield counted(waiting)
                     waiting = []
@@ -86,8 +86,8 @@ def learn_followers(texts: DataFrame, model: AttentionModel, vocabulary: str) ->
     Everything is counted; triples rarer than one in ``FOLLOWER_SHARE`` are not listed one by
     one but share what is left of their pair, so the model stays small enough for every task.
     """
-    size = len(model.attend)
-    triples = stored(count_triples(texts, model, vocabulary), "triples")
+    size = len(model.query)
+    triples = stored(count_triples(texts, model.group, vocabulary), "triples")
     total = triples.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common = F.col("n") * FOLLOWER_SHARE >= total
     listed = triples.filter(common).toArrow()
