@@ -23,7 +23,7 @@ WIDTH = 8                    # length of the query and key vectors
 ROUNDS = 5
 SMOOTHING = 5.0
 DISCOUNT = 0.75              # taken from every count of an id after two others, for ids not seen there
-BATCH_WINDOWS = 32_000
+BATCH_WINDOWS = 8_000
 
 
 @dataclass

@@ -25,7 +25,7 @@ SAMPLE_DOCUMENTS = 3_000     # training documents that the attention model sees
 SAMPLE_CHARS = 4_000         # characters taken from each of them
 COMMON_SHARE = 1_000_000     # a word is common when it is at least one in so many
 FOLLOWER_SHARE = 2_000_000   # a subword after two others is listed when it is at least one in so many
-COUNTED_TOKENS = 8_000_000   # subwords counted together within a task
+COUNTED_TOKENS = 4_000_000   # subwords counted together within a task
 SPACED_WORDS = folding(b" \t\n\v\f\r")
 
 
