@@ -25,10 +25,17 @@ SAMPLE_DOCUMENTS = 3_000     # training documents that the attention model sees
 SAMPLE_CHARS = 4_000         # characters taken from each of them
 COMMON_SHARE = 1_000_000     # a word is common when it is at least one in so many
 FOLLOWER_SHARE = 2_000_000   # a subword after two others is listed when it is at least one in so many
+BLOCK_ROWS = 500             # documents encoded and scored together
 COUNTED_TOKENS = 4_000_000   # subwords counted together within a task
 SPACED_WORDS = folding(b" \t\n\v\f\r")
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), BLOCK_ROWS):
+            yield batch.slice(at, BLOCK_ROWS)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """How often each word hash occurs in all texts: ``word``, ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,12 +75,11 @@ def count_triples(texts: DataFrame, group: np.ndarray, vocabulary: str) -> DataF
         vocabulary, group = shared.value
         bpe = WordBpe(vocabulary)
         waiting: list[np.ndarray] = []
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                waiting.append(followed_pairs(bpe.encode(batch.column("text")[at:at + 500].to_pylist()), group))
-                if sum(map(len, waiting)) >= COUNTED_TOKENS:
-                    yield counted(waiting)
-                    waiting = []
+        for block in _blocks(batches):
+            waiting.append(followed_pairs(bpe.encode(block.column("text").to_pylist()), group))
+            if sum(map(len, waiting)) >= COUNTED_TOKENS:
+                yield counted(waiting)
+                waiting = []
         if waiting:
             yield counted(waiting)
 
@@ -119,7 +125,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str,
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model, keys, known = shared.value
         bpe = WordBpe(vocabulary)
-        for batch in batches:
+        for batch in _blocks(batches):
             for rows, words, sizes in hashed_words(batch.column("text"), SPACED_WORDS):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 number, distinct = pd.factorize(words.view(np.int64))
