@@ -3,8 +3,8 @@
 A document's grams are its runs of five words, each labelled with how often it occurred
 before.  A sketch draws the least grams under several hash functions and keeps those drawn
 together in text order, so two documents share a sketch entry when they share grams in the
-same order.  Documents that share an entry are compared with the entry's first document by a
-banded alignment; verified links form the groups.
+same order.  Documents that share an entry are compared by a banded alignment, unless links
+found before connect them already; verified links form the groups.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliogrid.llm.frames import keep_documents, stored, texts_of
@@ -71,9 +71,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                     np.cumsum(sizes) - sizes)
             entries = order_sketch(grams, sizes).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[rows], pa.array(whole.view(np.int64)),
+                [batch.column("doc_id")[rows], pa.array(whole.view(np.int64)), pa.array(sizes.astype(np.int64)),
                  pa.ListArray.from_arrays(np.arange(0, entries.size + 1, DRAWS, dtype=np.int32), entries.ravel())],
-                names=["doc_id", "words_hash", "entries"])
+                names=["doc_id", "words_hash", "size", "entries"])
+
+
+def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, words, counts in hashed_words(batch.column("text")):
+            grams, sizes = labelled_grams(words, counts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id")[rows], pa.ListArray.from_arrays(
+                    np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), grams.view(np.int64))],
+                names=["doc_id", "grams"])
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,19 +104,67 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_links(docs: DataFrame, sketches: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Verified links between different texts: ``doc_id``, ``hub_id``, ``similarity``.
 
-    Every sketch entry links its documents to the least of them, so an entry shared by very
-    many gives as many links as documents, never all pairs.
+    In every round some documents of each entry, its hubs, are compared with all others there
+    and then leave the entry.  Documents that links already connect need no comparison, so most
+    sketch entries are settled by their first hub.  What is left, such as the many forms of one
+    template, is entered again under its rarest grams, and goes on with eight times the hubs
+    each round until every two documents of an entry are connected or compared.
     """
-    entries = sketches.select("doc_id", F.explode("entries").alias("entry"))
-    hubs = stored(entries.groupBy("entry").agg(F.min("doc_id").alias("hub_id"), F.count("*").alias("n"))
-                  .filter("n > 1").select("entry", "hub_id"), "near")
-    pairs = stored(entries.join(hubs, "entry").filter("doc_id != hub_id").select("doc_id", "hub_id").distinct(), "near")
-    named = pairs.select("doc_id").union(pairs.select("hub_id")).distinct()
+    waiting = _unsettled(sketches.select("doc_id", "size", F.lit(1).alias("place"), F.col("doc_id").alias("part"),
+                                         F.explode("entries").alias("entry")))
+    named = waiting.select("doc_id").distinct()
     texts = stored(docs.join(named.hint("merge"), "doc_id", "left_semi"), "near")
     hub_texts = texts.select(F.col("doc_id").alias("hub_id"), F.col("text").alias("hub_text"))
-    compared = pairs.join(texts, "doc_id").join(hub_texts, "hub_id").mapInArrow(
-        _align, "doc_id long, hub_id long, similarity double")
-    return compared.filter(F.col("similarity") >= least)
+    links = compared = None
+    share = 1
+    while links is None or not waiting.isEmpty():
+        hubs = stored(waiting.groupBy("entry", F.pmod(F.xxhash64("doc_id"), F.lit(share)).alias("share")).agg(
+            F.min(F.struct("doc_id", "part", "size", "place")).alias("hub")).select("entry", "hub"), "near")
+        # Where an entry is the first gram that two texts share, they share no more than follow it in either.
+        most = F.least(F.col("size") - F.col("place"), F.col("hub.size") - F.col("hub.place")) + 1
+        needed = (F.col("size") + F.col("hub.size")) * (least / (1 + least)) - 1e-6
+        pairs = waiting.join(hubs, "entry").filter((F.col("part") != F.col("hub.part")) & (most >= needed)).select(
+            F.greatest("doc_id", "hub.doc_id").alias("doc_id"), F.least("doc_id", "hub.doc_id").alias("hub_id")).distinct()
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["doc_id", "hub_id"], "left_anti"), "near")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        found = stored(pairs.join(texts, "doc_id").join(hub_texts, "hub_id").mapInArrow(
+            _align, "doc_id long, hub_id long, similarity double").filter(F.col("similarity") >= least), "near")
+        links = found if links is None else links.unionByName(found)
+        waiting = waiting.join(hubs.select("entry", F.col("hub.doc_id").alias("doc_id")), ["entry", "doc_id"], "left_anti")
+        if not found.isEmpty():
+            parts = connected_components(links.select(F.col("doc_id").alias("a"), F.col("hub_id").alias("b")))
+            waiting = waiting.drop("part").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+                "doc_id", "size", "place", F.coalesce("component", "doc_id").alias("part"), "entry")
+        waiting = _unsettled(waiting)
+        if share == 1:
+            waiting = _unsettled(_rarest_grams(texts, waiting, least))
+        share *= 8
+    return links
+
+
+def _rarest_grams(texts: DataFrame, waiting: DataFrame, least: float) -> DataFrame:
+    """Enter the waiting documents under their rarest grams, as many as leave fewer than a
+    likeness of ``least`` needs: two documents as alike as that share one of them for certain."""
+    known = stored(waiting.select("doc_id", "size", "part").distinct(), "near")
+    grams = stored(texts.join(known.select("doc_id").hint("merge"), "doc_id", "left_semi").mapInArrow(
+        _list_grams, "doc_id long, grams array<long>").dropDuplicates(["doc_id"]), "near")
+    listed = grams.select("doc_id", F.explode("grams").alias("entry"))
+    common = stored(listed.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1"), "near")
+    own = Window.partitionBy("doc_id")
+    ranked = listed.join(common, "entry").withColumn("rank", F.row_number().over(own.orderBy("n", "entry"))).withColumn(
+        "shared", F.count("*").over(own)).join(known, "doc_id")
+    # Grams of one document only are the rarest and come first.
+    placed = ranked.withColumn("place", (F.col("rank") + F.col("size") - F.col("shared")).cast("int"))
+    return placed.filter(F.col("place") <= F.col("size") * (1 - least) + 1 + 1e-6).select(
+        "doc_id", "size", "place", "part", "entry")
+
+
+def _unsettled(waiting: DataFrame) -> DataFrame:
+    """The rows of entries whose documents are not all connected."""
+    waiting = stored(waiting, "near")
+    mixed = stored(waiting.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                   .filter("low < high").select("entry"), "near")
+    return stored(waiting.join(mixed, "entry", "left_semi"), "near")
 
 
 def near_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -121,9 +179,9 @@ def near_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     docs = texts_of(docs)
     lowered = docs.withColumn("text", F.lower("text"))
     sketches = stored(lowered.filter("doc_id IS NOT NULL").mapInArrow(
-        _sketch, "doc_id long, words_hash long, entries array<long>"), "near")
-    first = F.min_by("entries", "doc_id").alias("entries")
-    texts = stored(sketches.groupBy("words_hash").agg(F.min("doc_id").alias("doc_id"), first), "near")
+        _sketch, "doc_id long, words_hash long, size long, entries array<long>"), "near")
+    first = [F.min_by(name, "doc_id").alias(name) for name in ("size", "entries")]
+    texts = stored(sketches.groupBy("words_hash").agg(F.min("doc_id").alias("doc_id"), *first), "near")
     links = stored(near_links(lowered, texts, least), "near")
     groups = connected_components(links.select(F.col("doc_id").alias("a"), F.col("hub_id").alias("b")))
     degree = links.select("doc_id").union(links.select("hub_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))

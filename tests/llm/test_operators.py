@@ -226,6 +226,25 @@ def test_near_groups_match_comparing_all_pairs(spark, docs):
     assert found == label
 
 
+def test_near_copies_are_found_among_many_relatives(spark):
+    # Made-up forms of one template: each goes its own way, and some have a later near-copy.
+    base, texts = invented(60, 300).split(), []
+    for i in range(300):
+        words = base.copy()
+        for place in random.Random(i).sample(range(300), 7):
+            words[place] = f"w{i}x{place}"
+        texts.append(words)
+    for i in range(200, 300):
+        words = texts[i].copy()
+        for place in random.Random(i + 1000).sample(range(300), 4):
+            words[place] = f"later{i}x{place}"
+        texts.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = {r["doc_id"]: r["group_id"] for r in near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in range(200, 300) if found[100 + i] != found[i]] == []
+    assert len(set(found.values())) > 200
+
+
 def test_operators_accept_an_empty_table(spark, docs):
     none, vocabulary = docs.limit(0), bpe.read_vocabulary(VOCABULARY)
     for result in (exact_dedup.find_copies(none, run_folder(spark, "index")), near_dedup.near_groups(none),
