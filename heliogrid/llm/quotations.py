@@ -9,7 +9,7 @@ conversation and depth; the quotes themselves are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliogrid.llm.frames import let, stored
@@ -51,6 +51,23 @@ def _keys(lines: Column, above: Column) -> Column:
     return F.when(F.size(lines) > 0, F.concat(blocks, each)).otherwise(F.slice(blocks, 1, 0))
 
 
+def _latest_originals(own: DataFrame, asked: DataFrame) -> DataFrame:
+    """Join every asked key to the latest earlier message that has it.
+
+    Both sides have ``message_id``, ``key`` and ``range``, which ascends with the id.  Ranges are
+    searched apart and then told the last message before them, so a very common key is dealt
+    over as many tasks as there are ranges.
+    """
+    rows = stored(own.withColumn("weight", F.lit(None).cast("long")).unionByName(asked), "originals")
+    sent = F.when(F.col("weight").isNull(), F.col("message_id"))
+    within = Window.partitionBy("key", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("key", "range").agg(F.max(sent).alias("last")).select(
+        "key", "range", F.max("last").over(before).alias("before"))
+    return (rows.withColumn("latest", F.max(sent).over(within)).filter("weight IS NOT NULL").join(ranges, ["key", "range"])
+            .withColumn("original_id", F.coalesce("latest", "before")).filter("original_id IS NOT NULL"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Find what each message replies to and return its own words in reply order.
 
@@ -60,8 +77,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     their introductions.  Ordering by ``conversation_id, depth, message_id`` reads a
     conversation so that every message follows the one it answers.
 
-    Of equal texts the first sent is the original, so a greeting sent by thousands is one
-    indexed row and a quotation of it one link.  A quotation whose original is missing or was
+    Of equal texts the latest sent before the quotation is the original, so conversations that
+    open alike stay apart.  A quotation whose original is missing or was
     sent later links to nothing, and its message begins a conversation.  A null text counts as
     empty; rows without an id are left out; of rows repeating an id the greatest text stays.
     """
@@ -72,16 +89,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
                                  lambda x: x["body"]), "\n").alias("own_text"),
         _normalised(F.filter(lines, lambda x: ~x["body"].rlike(ATTRIBUTION)), 0).alias("own"),
         _normalised(lines, 1).alias("quoted"),
-        _normalised(lines, 2).alias("above"))).alias("m")).select("message_id", "m.*"), "messages")
-
-    originals = stored(parsed.select("message_id", F.explode(_keys(F.col("own"), F.col("quoted"))).alias("k"))
-                       .groupBy("k.key").agg(F.min("message_id").alias("original_id")), "originals")
-    asked = parsed.select("message_id", F.explode(_keys(F.col("quoted"), F.col("above"))).alias("k")).select(
-        "message_id", F.col("k.key").alias("key"), F.col("k.weight").alias("weight"))
-    covered = (asked.join(originals, "key").filter("original_id < message_id")
-               .groupBy("message_id", "original_id").agg(F.sum("weight").alias("covered")))
+        _normalised(lines, 2).alias("above"))).alias("m")).select("message_id", "m.*")
+        .repartitionByRange("message_id").withColumn("range", F.spark_partition_id()), "messages")
+
+    own = parsed.select("message_id", "range", F.explode(_keys(F.col("own"), F.col("quoted"))).alias("k")).select(
+        "message_id", "range", "k.key")
+    asked = parsed.select("message_id", "range", F.explode(_keys(F.col("quoted"), F.col("above"))).alias("k")).select(
+        "message_id", "range", "k.key", "k.weight")
+    covered = _latest_originals(own, asked).groupBy("message_id", "original_id").agg(F.sum("weight").alias("covered"))
     parents = covered.groupBy("message_id").agg(
-        F.min_by("original_id", F.struct(-F.col("covered"), "original_id")).alias("parent_id"))
+        F.min_by("original_id", F.struct(-F.col("covered"), -F.col("original_id"))).alias("parent_id"))
 
     linked = stored(parsed.select("message_id").join(parents, "message_id", "left"), "replies")
     chains = chain_roots(linked.select(F.col("message_id").alias("node"), F.col("parent_id").alias("parent")))

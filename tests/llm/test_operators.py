@@ -79,6 +79,13 @@ def test_replies_find_what_they_quote(spark):
     assert rows[3]["text"] == "Fine." and rows[5]["text"] == "What?"
 
 
+def test_conversations_that_open_alike_stay_apart(spark):
+    # Made-up messages.
+    mails = [(10 * i + j, text) for i in range(20) for j, text in enumerate(["Hello, any news?", f"News {i}.\n> Hello, any news?"])]
+    rows = quotations.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["conversation_id"] for r in rows} == {i: i // 10 * 10 for i, _ in mails}
+
+
 def test_links_are_followed_to_their_ends(spark):
     parents = spark.createDataFrame([(0, None), *((i, i - 1) for i in range(1, 40)), (50, None)], "node long, parent long")
     assert {tuple(r) for r in chain_roots(parents).collect()} == {*((i, 0, i) for i in range(40)), (50, 50, 0)}
