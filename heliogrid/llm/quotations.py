@@ -3,7 +3,7 @@
 A reply repeats what it answers behind ``>`` marks, one mark per level.  The own lines of
 every message are indexed under hashes of their normalised text, the quoted lines of every
 message look themselves up there, and the message that covers most of the directly quoted
-text is the one replied to.  Following these links upwards gives each message its
+text is the one replied to; where that is missing, the next deeper quotation decides.  Following these links upwards gives each message its
 conversation and depth; the quotes themselves are dropped.
 """
 
@@ -29,13 +29,20 @@ def quoted_lines(text: Column) -> Column:
     return F.transform(F.split(text, r"\r?\n"), line)
 
 
-def _normalised(lines: Column, level: int) -> Column:
+def _normalised(lines: Column, level: int | Column) -> Column:
     """Lower-cased words of the non-blank lines at one level, line by line."""
     bodies = F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: F.trim(
         F.regexp_replace(F.lower(x["body"]), r"[\s\p{Punct}]+", " ")))
     return F.filter(bodies, lambda body: body != "")
 
 
+def _quotes(lines: Column) -> Column:
+    """The passage at every quote level with the passage it answers, one level deeper."""
+    levels = F.array_distinct(F.transform(F.filter(lines, lambda x: x["level"] > 0), lambda x: x["level"]))
+    return F.transform(levels, lambda level: F.struct(
+        level.alias("level"), _normalised(lines, level).alias("quoted"), _normalised(lines, level + 1).alias("above")))
+
+
 def _keys(lines: Column, above: Column) -> Column:
     """Hash keys of a passage: whole with the passage it answers, whole, and line by line.
 
@@ -58,7 +65,7 @@ def _latest_originals(own: DataFrame, asked: DataFrame) -> DataFrame:
     searched apart and then told the last message before them, so a very common key is dealt
     over as many tasks as there are ranges.
     """
-    rows = stored(own.withColumn("weight", F.lit(None).cast("long")).unionByName(asked), "originals")
+    rows = stored(own.unionByName(asked, allowMissingColumns=True), "originals")
     sent = F.when(F.col("weight").isNull(), F.col("message_id"))
     within = Window.partitionBy("key", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -79,7 +86,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     Of equal texts the latest sent before the quotation is the original, so conversations that
     open alike stay apart.  A quotation whose original is missing or was
-    sent later links to nothing, and its message begins a conversation.  A null text counts as
+    sent later links to nothing; a message without any other quotation begins a conversation.  A null text counts as
     empty; rows without an id are left out; of rows repeating an id the greatest text stays.
     """
     unique = messages.filter("message_id IS NOT NULL").groupBy("message_id").agg(
@@ -89,16 +96,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
                                  lambda x: x["body"]), "\n").alias("own_text"),
         _normalised(F.filter(lines, lambda x: ~x["body"].rlike(ATTRIBUTION)), 0).alias("own"),
         _normalised(lines, 1).alias("quoted"),
-        _normalised(lines, 2).alias("above"))).alias("m")).select("message_id", "m.*")
+        _quotes(lines).alias("quotes"))).alias("m")).select("message_id", "m.*")
         .repartitionByRange("message_id").withColumn("range", F.spark_partition_id()), "messages")
 
     own = parsed.select("message_id", "range", F.explode(_keys(F.col("own"), F.col("quoted"))).alias("k")).select(
         "message_id", "range", "k.key")
-    asked = parsed.select("message_id", "range", F.explode(_keys(F.col("quoted"), F.col("above"))).alias("k")).select(
-        "message_id", "range", "k.key", "k.weight")
-    covered = _latest_originals(own, asked).groupBy("message_id", "original_id").agg(F.sum("weight").alias("covered"))
+    asked = parsed.select("message_id", "range", F.explode("quotes").alias("q")).select(
+        "message_id", "range", "q.level", F.explode(_keys(F.col("q.quoted"), F.col("q.above"))).alias("k")).select(
+        "message_id", "range", "level", "k.key", "k.weight")
+    covered = _latest_originals(own, asked).groupBy("message_id", "level", "original_id").agg(F.sum("weight").alias("covered"))
     parents = covered.groupBy("message_id").agg(
-        F.min_by("original_id", F.struct(-F.col("covered"), -F.col("original_id"))).alias("parent_id"))
+        F.min_by("original_id", F.struct("level", -F.col("covered"), -F.col("original_id"))).alias("parent_id"))
 
     linked = stored(parsed.select("message_id").join(parents, "message_id", "left"), "replies")
     chains = chain_roots(linked.select(F.col("message_id").alias("node"), F.col("parent_id").alias("parent")))

@@ -86,6 +86,14 @@ def test_conversations_that_open_alike_stay_apart(spark):
     assert {r["message_id"]: r["conversation_id"] for r in rows} == {i: i // 10 * 10 for i, _ in mails}
 
 
+def test_deeper_quotations_stand_in_for_missing_messages(spark):
+    # Made-up messages.
+    mails = [(1, "Where is the key?"), (2, "Thanks!\n> Under the mat.\n> > Where is the key?"),
+             (3, "Good.\n> Lost one.\n>> Lost two.\n> > > Where is the key?")]
+    rows = quotations.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in rows} == {1: None, 2: 1, 3: 1}
+
+
 def test_links_are_followed_to_their_ends(spark):
     parents = spark.createDataFrame([(0, None), *((i, i - 1) for i in range(1, 40)), (50, None)], "node long, parent long")
     assert {tuple(r) for r in chain_roots(parents).collect()} == {*((i, 0, i) for i in range(40)), (50, 50, 0)}
