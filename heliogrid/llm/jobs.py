@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from heliogrid.llm import (
     bpe,
     exact_dedup,
+    filter_audit,
+    infilling,
     language_id,
     near_dedup,
     packing,
     passages,
+    secret_scan,
     substring_dedup,
     text_scoring,
     winnowing,
@@ -97,3 +100,27 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.near_groups(documents(spark, tables_dir))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credentials in every document: how many of each known form, and where all of them are."""
+    ranks = secret_scan.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    spans, kinds = F.col("spans"), secret_scan.KINDS
+    return secret_scan.find_secrets(documents(spark, tables_dir), ranks).select(
+        "doc_id", *[F.size(secret_scan.spans_of(spans, kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(secret_scan.spans_text(secret_scan.spans_of(spans, *kinds[:3])), 256).alias("base_sha256"),
+        secret_scan.spans_text(spans).alias("spans"))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for infilling, and of the text rebuilt from that."""
+    return infilling.fill_in_middle(documents(spark, tables_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def quality_filter_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove per language in every order of applying them."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    failing = filter_audit.failing_documents(documents(spark, tables_dir), labels)
+    return filter_audit.filter_interactions(failing, list("ABCDE"))
