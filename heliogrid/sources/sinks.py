@@ -57,18 +57,18 @@ def store_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite",
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str, mode: str = "overwrite",
                       overwrite: str = "static") -> None:
-    """Write ``df`` partitioned by ``partition_col`` with few files per partition.
+    """Write ``df`` partitioned by ``partition_cols`` with few files per partition.
 
-    Rows are rebalanced by the partition value: adaptive execution merges small
+    Rows are rebalanced by the partition values: adaptive execution merges small
     partitions into one task and splits a large one over as many as its size needs.
     ``overwrite='dynamic'`` replaces only the partitions present in ``df``; it is set
     on this write alone, so concurrent writers do not affect each other.
     """
-    (df.hint("rebalance", F.col(partition_col))
+    (df.hint("rebalance", *map(F.col, partition_cols))
      .write.mode(mode).option("partitionOverwriteMode", overwrite)
-     .partitionBy(partition_col).parquet(path))
+     .partitionBy(*partition_cols).parquet(path))
 
 
 def _note_swap(spark: SparkSession, path: str, staged: str | None) -> None:
@@ -100,10 +100,11 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     ``updates`` must carry ``partition_col`` and hold one row per key.  Only the
     partitions present in ``updates`` are rewritten.  One upsert may run per store at a time.
     """
-    # The updates are read several times below; compute them once.
+    # The updates may read this store: it must be whole before they are computed.
+    finish_interrupted_upsert(spark, path, partition_col)
+    # They are read several times below; compute them once.
     checkpoint_root(spark)
     updates = updates.checkpoint(eager=True)
-    finish_interrupted_upsert(spark, path, partition_col)
     if not store_exists(spark, path):
         merged = updates
     else:
@@ -119,7 +120,8 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     merged.write.parquet(staged)
     _note_swap(spark, path, staged)
     _swap_in(spark, path, staged, partition_col)
-    return spark.read.parquet(path)
+    # A store without rows has no files that tell its schema.
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def archive_append(readings: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
