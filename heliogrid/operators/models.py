@@ -203,12 +203,13 @@ def _fit_group(cells: pd.DataFrame, lam: float, alpha: float, a_prefix: str,
                numeric: int) -> pd.DataFrame:
     """Fit one model from its cells (pandas, inside ``applyInPandas``).
 
-    The first category is one-hot encoded in descending frequency order (ties
-    by code point) without its rarest level; the hour over 0..max without max.
+    The first category is one-hot encoded in the order of ``levels``, if the cells have that
+    column, else in descending frequency order (ties by code point), without its last level;
+    the hour over 0..max without max.
     """
     key = cells["model_key"].iloc[0]
     n_a = cells.groupby("cat_a")["n"].sum()
-    ranked = sorted(n_a.index, key=lambda v: (-n_a[v], v))
+    ranked = list(cells["levels"].iloc[0]) if "levels" in cells else sorted(n_a.index, key=lambda v: (-n_a[v], v))
     a_levels = ranked[:-1]
     max_b = int(cells["cat_b"].max())
     b_levels = list(range(max_b))
@@ -266,9 +267,16 @@ def train_consumption_models(features: DataFrame, penalty=CONSUMPTION_PENALTY) -
 
 
 def train_generation_model(history: DataFrame, penalty=GENERATION_PENALTY) -> DataFrame:
-    """The fleet-wide generation model from every usable observation."""
+    """The fleet-wide generation model from every usable observation.
+
+    Sky states are encoded in the order of :func:`sky_state_index`, which also counts
+    observations without a usable hour or output.
+    """
     rows = generation_training_rows(history)
-    moments = cell_moments(rows, F.lit(GENERATION_KEY), "sky", "hour", "label")
+    order = sky_state_index(history).agg(F.sort_array(F.collect_list(F.struct("idx", "nub"))).alias("s"))
+    levels = order.select(F.lit(1).alias("_k"), F.col("s.nub").alias("levels"))
+    moments = cell_moments(rows, F.lit(GENERATION_KEY), "sky", "hour", "label").withColumn("_k", F.lit(1)).join(
+        F.broadcast(levels), "_k").drop("_k")
     return fit_from_moments(moments, penalty, "sky", 0)
 
 

@@ -8,17 +8,17 @@ target path, by default a new folder below the checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+import datetime as dt
 import os
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliogrid.operators import (battery, energy, features, forecast, inverter, models, plan_audit,
+from heliogrid.operators import (battery, energy, evaluation, features, forecast, inverter, local_solar, models, plan_audit,
                                  price_model, prices, quality, state, weather)
 from heliogrid.session import checkpoint_root, run_folder, use_utc
 from heliogrid.sources import payloads, sinks, telemetry
-from heliogrid.sources.tables import read_table, spread_for_parsing
+from heliogrid.sources.tables import json_scan, read_table, spread_for_parsing
 
 
 # --- shared inputs ------------------------------------------------------------------
@@ -179,6 +179,12 @@ def consumption_forecast_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.consumption_forecast_map(consumption_forecast(spark, tables_dir))
 
 
+def consumption_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the stored consumption models, replayed from every hour of the history."""
+    return evaluation.forecast_errors(evaluation.replayed_forecasts(
+        hourly(spark, tables_dir), energy_models(spark, tables_dir)))
+
+
 def model_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.model_lookup(installation_list(spark, tables_dir), energy_models(spark, tables_dir))
 
@@ -491,6 +497,53 @@ def run_model_training(spark: SparkSession, tables_dir: str, store_path: str) ->
     return sinks.upsert(spark, fitted, store_path, ["model_key"], "bucket").drop("bucket")
 
 
+def model_drift(spark: SparkSession, tables_dir: str, model_store: str | None = None) -> DataFrame:
+    """Retrain the fleet and compare each model with the version the store held before.
+
+    The store keeps every version under its training time.
+    """
+    path = model_store or os.path.join(run_folder(spark, "model-versions"), "store")
+    seed_model_store(spark, tables_dir, path)
+    started = dt.datetime.now(dt.timezone.utc)
+    table = _computed(consumption_features(spark, tables_dir))
+    retrained = _stored(models.train_consumption_models(table), "consumption")
+    sinks.upsert(spark, retrained, path, ["model_key", "trained_at"], "bucket")
+    return evaluation.model_drift(table, sinks.load_models(spark, path, before=started), sinks.load_models(spark, path))
+
+
+# --- solar output by place ----------------------------------------------------------
+
+def _forecast_skies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return local_solar.forecast_skies(payloads.forecast_payloads(
+        read_table(spark, tables_dir, "forecast_responses"), named=True))
+
+
+def generation_history_build(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Build the generation model's training history and write it as JSON lines; returns its rows."""
+    rows = _computed(local_solar.output_under_skies(meter_readings(spark, tables_dir), _forecast_skies(spark, tables_dir)))
+    sinks.write_json_lines(rows.select("hora", "nub", "out"),
+                           history_path or os.path.join(run_folder(spark, "generation-history"), "history"))
+    return rows
+
+
+def local_solar_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solar output of every installation under the newest forecast for the place it stands in."""
+    path = os.path.join(run_folder(spark, "generation-history"), "history")
+    generation_history_build(spark, tables_dir, path)
+    history = json_scan(spark, path, "hora string, nub string, out double").withColumn("obs_id", F.lit(None).cast("long"))
+    model = models.train_generation_model(history)
+    places = local_solar.installation_places(meter_readings(spark, tables_dir))
+    return local_solar.local_forecast(places, _forecast_skies(spark, tables_dir), model)
+
+
+def local_forecast_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installations without a local solar forecast, and why."""
+    readings = meter_readings(spark, tables_dir)
+    return local_solar.places_without_forecast(
+        energy.installation_list(readings), local_solar.installation_places(readings), _forecast_skies(spark, tables_dir))
+
+
 PLAN_COLUMNS = ("inst", "hour_ts", "hour", "gen", "consm", *battery.PLAN_VALUES)
 
 

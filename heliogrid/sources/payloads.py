@@ -84,7 +84,7 @@ def station_rejects(raw: DataFrame) -> DataFrame:
 
 _PERIOD_VALUE = "array<struct<value: string, periodo: string>>"
 FORECAST_SCHEMA = (
-    "array<struct<prediccion: struct<dia: array<struct<fecha: string, "
+    "array<struct<nombre: string, provincia: string, prediccion: struct<dia: array<struct<fecha: string, "
     f"estadoCielo: {_PERIOD_VALUE}, precipitacion: {_PERIOD_VALUE}, nieve: {_PERIOD_VALUE}, "
     f"temperatura: {_PERIOD_VALUE}, sensTermica: {_PERIOD_VALUE}, "
     f"humedadRelativa: {_PERIOD_VALUE}, "
@@ -102,22 +102,25 @@ FORECAST_DAYS = 3
 
 def _forecast_days(raw: DataFrame) -> DataFrame:
     doc = F.when(_is_json_array(F.col("body")), F.from_json("body", FORECAST_SCHEMA))
-    return raw.select("source_id", "fetched_at",
-                      F.try_element_at(doc, F.lit(1))["prediccion"]["dia"].alias("dia"))
+    first = F.try_element_at(doc, F.lit(1))
+    return raw.select("source_id", "fetched_at", first["nombre"].alias("nombre"), first["provincia"].alias("provincia"),
+                      first["prediccion"]["dia"].alias("dia"))
 
 
-def forecast_payloads(raw: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+def forecast_payloads(raw: DataFrame, days: int = FORECAST_DAYS, named: bool = False) -> DataFrame:
     """Aligned hourly forecast rows for the first ``days`` days of each response.
 
+    ``named`` adds the response's ``nombre`` (municipality) and ``provincia``.
+
     Per day the measure arrays are inner-joined to the sky states on the period
     without a shuffle: each sky entry explodes the matching entries of every
     other array, so a missing period drops the row and a repeated one
     multiplies it.
     """
     day_rows = (_forecast_days(raw).where(F.col("dia").isNotNull())
-                .select("source_id", "fetched_at",
+                .select("source_id", "fetched_at", "nombre", "provincia",
                         F.posexplode(F.slice("dia", 1, days)).alias("day_index", "d")))
-    rows = day_rows.select("source_id", "fetched_at", "day_index",
+    rows = day_rows.select("source_id", "fetched_at", "nombre", "provincia", "day_index",
                            F.col("d.fecha").alias("fecha_text"), "d",
                            F.explode("d.estadoCielo").alias("sky"))
     for array_name, out_name in FORECAST_MEASURES:
@@ -130,7 +133,8 @@ def forecast_payloads(raw: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
         F.substring("fecha_text", 1, 10).try_cast("date").alias("fecha"),
         F.col("sky.periodo").try_cast("int").alias("periodo"),
         F.col("sky.value").alias("nubosidad"),
-        *[F.col(f"_{out}.value").alias(out) for _, out in FORECAST_MEASURES])
+        *[F.col(f"_{out}.value").alias(out) for _, out in FORECAST_MEASURES],
+        *(["nombre", "provincia"] if named else []))
 
 
 def forecast_rejects(raw: DataFrame) -> DataFrame:

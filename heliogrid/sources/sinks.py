@@ -140,10 +140,23 @@ def append_batches(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def load_models(spark: SparkSession, path: str, installations: DataFrame | None = None) -> DataFrame:
-    """Stored models, optionally only those of the given installations (a semi-join)."""
-    models = spark.read.parquet(path).drop("bucket")
+def write_json_lines(df: DataFrame, path: str) -> str:
+    """Write one JSON object per row; :func:`heliogrid.sources.tables.json_scan` reads them back."""
+    df.write.json(path)
+    return path
+
+
+def load_models(spark: SparkSession, path: str, installations: DataFrame | None = None, before=None) -> DataFrame:
+    """The newest stored version of every model, or the newest trained ``before`` a time.
+
+    ``installations`` limits them to those of the given installations (a semi-join).
+    """
+    versions = spark.read.parquet(path).drop("bucket")
+    if before is not None:
+        versions = versions.where(F.col("trained_at").isNull() | (F.col("trained_at") < F.lit(before)))
     if installations is not None:
-        models = models.join(installations.select(F.col("inst").alias("model_key")).distinct(),
-                             "model_key", "left_semi")
-    return models
+        versions = versions.join(installations.select(F.col("inst").alias("model_key")).distinct(),
+                                 "model_key", "left_semi")
+    newest = versions.groupBy("model_key").agg(F.max_by(F.struct(*versions.columns), F.coalesce(
+        "trained_at", F.timestamp_seconds(F.lit(0)))).alias("m"))
+    return newest.select("m.*")

@@ -18,7 +18,8 @@ from heliogrid.functions.timekeys import parse_event_time
 MESSAGE_SCHEMA = ("array<struct<guid: string, Location: string, eventTime: string, "
                   "consumed: string, generated: string, payload: string>>")
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-TEXT_GUID = r'"guid"\s*:\s*"'
+# How a number, a truth value, an object or an array reads once it has become text.
+MAYBE_NOT_TEXT = r"^([-0-9.eE+]+|true|false|[\[{].*)$"
 PLAIN_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
 READING_COLUMNS = ("msg_id", "inst", "location", "event_time", "consumed", "generated", "received_at")
@@ -51,7 +52,9 @@ def parse_messages(raw: DataFrame) -> DataFrame:
               .select("msg_id", "received_at", "body", F.explode(F.array(messages)).alias("all"))
               .select("msg_id", "received_at", "body", F.size("all").alias("n"), F.get("all", F.lit(0)).alias("m")))
     is_object = (F.col("n") == 1) & F.col("m").isNotNull()
-    guid = F.when(F.col("body").rlike(TEXT_GUID), F.col("m.guid"))
+    # Only an id that might have been something else is looked up with its type.
+    typed = F.schema_of_variant(F.try_variant_get(F.try_parse_json("body"), "$.guid", "variant"))
+    guid = F.when(~F.col("m.guid").rlike(MAYBE_NOT_TEXT) | (typed == "STRING"), F.col("m.guid"))
     event_time = parse_event_time(F.col("m.eventTime"))
     reason = (F.when(~is_object, F.lit(NOT_OBJECT))
               .when(guid.isNull() | (guid == ""), F.lit(MISSING_GUID))

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from heliogrid.operators import energy_sql, forecast_sql, payload_jobs_sql, plan_audit_sql
+from heliogrid.operators import energy_sql, evaluation_sql, forecast_sql, payload_jobs_sql, plan_audit_sql
 from heliogrid.plans import jobs
 from heliogrid.sources import payloads_sql, telemetry_sql
 from tests.support import duckdb_frame, frame_differences
@@ -37,6 +37,7 @@ CASES = [
     ("generation_forecast", forecast_sql.GENERATION_FORECAST_SQL, ["forecast_id", "hour"]),
     ("model_lookup", forecast_sql.MODEL_LOOKUP_SQL, ["inst"]),
     ("consumption_forecast", forecast_sql.CONSUMPTION_FORECAST_SQL, ["inst", "step"]),
+    ("consumption_backtest", evaluation_sql.CONSUMPTION_BACKTEST_SQL, ["inst", "step"]),
     ("price_payloads", payloads_sql.PRICE_PAYLOADS_SQL, ["source_id", "fetched_at", "ts"]),
     ("daily_price", payloads_sql.DAILY_PRICE_SQL, ["day", "geo_name"]),
     ("station_payloads", payloads_sql.STATION_PAYLOADS_SQL, ["fetched_at", "indicativo", "fecha"]),
