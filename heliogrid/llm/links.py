@@ -37,12 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of undirected links (``a``, ``b``) with its component's least node.
 
     Alternates two star contractions: each node hands its larger neighbours to its least
-    neighbour, then its smaller ones, until the links are stars around the least nodes.
+    neighbour, then its smaller ones, until the links are stars around the least nodes: no
+    node then has both a smaller and a larger neighbour.
     Returns ``node``, ``component``; nodes without a link to another node do not appear.
     """
     edges = stored(edges.filter("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "components")
@@ -52,9 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stored(edges.join(least, "a").filter("b != least").select(
             F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b"))).distinct(), "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if edges.select(F.col("b").alias("a")).join(edges, "a", "left_semi").isEmpty() and edges.count() == least.count():
             break
-        before = now
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct())

@@ -23,6 +23,7 @@ from heliogrid.llm.words import hashed_words, labelled_grams, mix
 
 SIMILARITY = 0.8
 DRAWS = 12                   # hash functions, one sketch entry each
+MORE_HUBS = 64               # times the hubs of the round before
 DRAWN = 2                    # grams kept per entry; at 0.8 two texts miss all 12 once in 200,000
 
 
@@ -95,27 +96,27 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own, sizes = labelled_grams(words, counts)
                 grams += np.split(own, np.cumsum(sizes)[:-1])
             sides.append(grams)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("hub_id"),
-             pa.array([alignment(a, b) for a, b in zip(*sides, strict=True)], pa.float64())],
-            names=["doc_id", "hub_id", "similarity"])
+        kept = batch.select(["doc_id", "hub_id", "part", "into"])
+        yield kept.append_column("similarity", pa.array([alignment(a, b) for a, b in zip(*sides, strict=True)], pa.float64()))
 
 
 def near_links(docs: DataFrame, sketches: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Verified links between different texts: ``doc_id``, ``hub_id``, ``similarity``.
 
     In every round some documents of each entry, its hubs, are compared with all others there
-    and then leave the entry.  Documents that links already connect need no comparison, so most
-    sketch entries are settled by their first hub.  What is left, such as the many forms of one
-    template, is entered again under its rarest grams, and goes on with eight times the hubs
-    each round until every two documents of an entry are connected or compared.
+    and then leave the entry.  Documents of one part, which links already connect, need no
+    comparison, so most sketch entries are settled by their first hub.  A linked part joins the
+    least part it is linked with, which may leave a chain of parts for the next round; that costs
+    comparisons, never links.  What is left, such as the many forms of one template, is entered
+    again under its rarest grams, and goes on with ever more hubs until every two documents of an
+    entry are connected or compared.
     """
     waiting = _unsettled(sketches.select("doc_id", "size", F.lit(1).alias("place"), F.col("doc_id").alias("part"),
                                          F.explode("entries").alias("entry")))
     named = waiting.select("doc_id").distinct()
     texts = stored(docs.join(named.hint("merge"), "doc_id", "left_semi"), "near")
     hub_texts = texts.select(F.col("doc_id").alias("hub_id"), F.col("text").alias("hub_text"))
-    links = compared = None
+    links = None
     share = 1
     while links is None or not waiting.isEmpty():
         hubs = stored(waiting.groupBy("entry", F.pmod(F.xxhash64("doc_id"), F.lit(share)).alias("share")).agg(
@@ -123,23 +124,22 @@ def near_links(docs: DataFrame, sketches: DataFrame, least: float = SIMILARITY)
         # Where an entry is the first gram that two texts share, they share no more than follow it in either.
         most = F.least(F.col("size") - F.col("place"), F.col("hub.size") - F.col("hub.place")) + 1
         needed = (F.col("size") + F.col("hub.size")) * (least / (1 + least)) - 1e-6
-        pairs = waiting.join(hubs, "entry").filter((F.col("part") != F.col("hub.part")) & (most >= needed)).select(
-            F.greatest("doc_id", "hub.doc_id").alias("doc_id"), F.least("doc_id", "hub.doc_id").alias("hub_id")).distinct()
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["doc_id", "hub_id"], "left_anti"), "near")
-        compared = pairs if compared is None else compared.unionByName(pairs)
+        pairs = stored(waiting.join(hubs, "entry").filter((F.col("part") != F.col("hub.part")) & (most >= needed)).select(
+            F.greatest("doc_id", "hub.doc_id").alias("doc_id"), F.least("doc_id", "hub.doc_id").alias("hub_id"),
+            F.greatest("part", "hub.part").alias("part"), F.least("part", "hub.part").alias("into")).distinct(), "near")
         found = stored(pairs.join(texts, "doc_id").join(hub_texts, "hub_id").mapInArrow(
-            _align, "doc_id long, hub_id long, similarity double").filter(F.col("similarity") >= least), "near")
-        links = found if links is None else links.unionByName(found)
-        waiting = waiting.join(hubs.select("entry", F.col("hub.doc_id").alias("doc_id")), ["entry", "doc_id"], "left_anti")
-        if not found.isEmpty():
-            parts = connected_components(links.select(F.col("doc_id").alias("a"), F.col("hub_id").alias("b")))
-            waiting = waiting.drop("part").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-                "doc_id", "size", "place", F.coalesce("component", "doc_id").alias("part"), "entry")
-        waiting = _unsettled(waiting)
+            _align, "doc_id long, hub_id long, part long, into long, similarity double").filter(F.col("similarity") >= least), "near")
+        linked = found.select("doc_id", "hub_id", "similarity")
+        links = linked if links is None else links.unionByName(linked)
+        merged = stored(found.groupBy("part").agg(F.min("into").alias("into")), "near")
+        waiting = _unsettled(
+            waiting.join(hubs.select("entry", F.col("hub.doc_id").alias("doc_id")), ["entry", "doc_id"], "left_anti")
+            .join(merged, "part", "left").select("doc_id", "size", "place", F.coalesce("into", "part").alias("part"), "entry"))
         if share == 1:
             waiting = _unsettled(_rarest_grams(texts, waiting, least))
-        share *= 8
-    return links
+        share *= MORE_HUBS
+    # Two parts may have met twice before their names did.
+    return links.dropDuplicates(["doc_id", "hub_id"])
 
 
 def _rarest_grams(texts: DataFrame, waiting: DataFrame, least: float) -> DataFrame:
