@@ -26,7 +26,7 @@ from heliogrid.llm.lexicon import compile_lexicon, find, hash_slots, look_up, ma
 from heliogrid.llm.words import span_hashes
 
 LEXICON_WORDS = 50_000
-CHUNK_CHARS = 4_000_000      # characters cut at once; a longer text is a chunk of its own
+CHUNK_CHARS = 2_000_000      # characters cut at once; a longer text is a chunk of its own
 WORD_END = "</w>"
 SPACE, LETTER, DIGIT, OTHER, RARE = range(5)
 WHITE_SPACE = {*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000}
@@ -79,16 +79,7 @@ class WordBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of every text."""
-        out: list[np.ndarray] = []
-        chunk: list[str] = []
-        size = 0
-        for text in texts:
-            if chunk and size + len(text) > CHUNK_CHARS:
-                out += self._encode_chunk(chunk)
-                chunk, size = [], 0
-            chunk.append(text)
-            size += len(text)
-        return out + (self._encode_chunk(chunk) if chunk else [])
+        return [ids for chunk in _chunks(texts) for ids in self._encode_chunk(chunk)]
 
     def _encode_chunk(self, texts: list[str]) -> list[np.ndarray]:
         joined = "\n".join(texts)
@@ -106,10 +97,7 @@ class WordBpe:
         return self._encode_plain(texts, self.lower[codes], kinds)
 
     def _encode_plain(self, texts: list[str], chars: np.ndarray, kinds: np.ndarray) -> list[np.ndarray]:
-        starts, ends = self._words(chars, kinds)
-        data = np.frombuffer(chars.tobytes().decode("utf-32-le").encode(), np.uint8)
-        at = np.concatenate([[0], np.cumsum(1 + (chars >= 0x80) + (chars >= 0x800).astype(np.int64))])
-        first, last = at[starts], at[ends]
+        starts, data, first, last = self._spelled(chars, kinds)
         word_of, words = self._distinct(data, first, last)
         sizes, ids = self._encode_words(data, first[words], last[words])
 
@@ -121,6 +109,14 @@ class WordBpe:
         cuts = upto[np.searchsorted(starts, text_ends)]
         return np.split(flat, cuts[:-1])
 
+    @classmethod
+    def _spelled(cls, chars: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each word starts among the characters, and the UTF-8 bytes with its first and last place."""
+        starts, ends = cls._words(chars, kinds)
+        data = np.frombuffer(chars.tobytes().decode("utf-32-le").encode(), np.uint8)
+        at = np.concatenate([[0], np.cumsum(1 + (chars >= 0x80) + (chars >= 0x800).astype(np.int64) + (chars >= 0x10000))])
+        return starts, data, at[starts], at[ends]
+
     @staticmethod
     def _words(chars: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the words: runs of letters, single digits, runs of other signs,
@@ -215,11 +211,40 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
+def _chunks(texts: list[str]) -> Iterator[list[str]]:
+    chunk: list[str] = []
+    size = 0
+    for text in texts:
+        if chunk and size + len(text) > CHUNK_CHARS:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(text)
+        size += len(text)
+    if chunk:
+        yield chunk
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct letter run of a chunk of texts, with the number of its occurrences."""
+    kinds, lower = _character_tables()
+    for batch in batches:
+        for texts in _chunks(batch.column("text").to_pylist()):
+            codes = np.minimum(np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32), 0x10000)
+            starts, data, first, last = WordBpe._spelled(lower[codes], kinds[codes])
+            letters = kinds[codes[starts]] == LETTER
+            first, last = first[letters], last[letters]
+            numbers, occurrence = WordBpe._distinct(data, first, last)
+            spelled = data.tobytes()
+            words = [spelled[a:b].decode() for a, b in zip(first[occurrence].tolist(), last[occurrence].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()), pa.array(np.bincount(numbers, minlength=len(words)))], names=["word", "n"])
+
+
 def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
     """The most frequent letter runs of all texts, ties by name; at most ``words`` reach the driver."""
-    counted = (texts_of(docs).select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-               .filter("word != ''").groupBy("word").count())
-    return [row["word"] for row in counted.orderBy(F.desc("count"), "word").limit(words).collect()]
+    counted = texts_of(docs).select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n"))
+    return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(words).collect()]
 
 
 def build_lexicon(docs: DataFrame, vocabulary: str, words: int = LEXICON_WORDS) -> str:

@@ -12,21 +12,37 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from heliogrid.llm.frames import keep_documents, stored, texts_of
 
 
-def open_index(spark: SparkSession, path: str, buckets: int) -> str:
-    """Attach the index stored at ``path`` (created when missing) and return its table name.
+def _stored_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count noted beside the index at ``path``; None if there is no index yet."""
+    try:
+        noted = spark.read.schema("buckets int").parquet(f"{path.rstrip('/')}_buckets").first()
+    except AnalysisException:
+        return None
+    return noted and noted["buckets"]
 
-    ``buckets`` is fixed when an index is created; choose it so that one bucket of the
-    finished index, about 80 bytes per distinct text, is a comfortable task.
+
+def open_index(spark: SparkSession, path: str, buckets: int) -> tuple[str, int]:
+    """Attach the index stored at ``path`` (created when missing): its table name and bucket count.
+
+    ``buckets`` counts only when an index is created; choose it so that one bucket of the
+    finished index, about 80 bytes per distinct text, is a comfortable task.  The count is noted
+    beside the index: read with any other, its rows would be looked for in the wrong buckets.
     """
+    known = _stored_buckets(spark, path)
+    if known is None:
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
+            f"{path.rstrip('/')}_buckets")
+    buckets = known or buckets
     table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {table} (digest STRING, keep_id BIGINT) USING parquet
                   CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS
                   LOCATION '{path}'""")
-    return table
+    return table, buckets
 
 
 def find_copies(docs: DataFrame, index_path: str, buckets: int | None = None) -> DataFrame:
@@ -40,7 +56,7 @@ def find_copies(docs: DataFrame, index_path: str, buckets: int | None = None) ->
     """
     spark = docs.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = open_index(spark, index_path, buckets)
+    table, buckets = open_index(spark, index_path, buckets)
     batch = texts_of(docs).select("doc_id", F.sha2("text", 256).alias("digest"))
     groups = stored(batch.groupBy("digest").agg(
         F.max("doc_id").alias("newest_id"), F.count("*").alias("group_size")), "copies")

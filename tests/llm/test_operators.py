@@ -53,6 +53,23 @@ def test_exact_copies_keep_the_largest_id_and_a_second_run_changes_nothing(spark
     assert exact_dedup.drop_copies(docs, run_folder(spark, "index")).count() == 11
 
 
+def test_an_index_reopened_with_other_settings_still_knows_its_texts(spark):
+    """The second session has neither the table's catalog entry nor the same shuffle setting."""
+    texts = spark.range(400).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    index = run_folder(spark, "index")
+    assert exact_dedup.drop_copies(texts, index, buckets=8).count() == 400
+    table, _ = exact_dedup.open_index(spark, index, 8)
+    spark.sql(f"DROP TABLE {table}")
+    assert exact_dedup.drop_copies(texts.selectExpr("doc_id + 1000 AS doc_id", "text"), index, buckets=4).isEmpty()
+
+
+def test_frequent_words_match_counting(spark, docs):
+    texts = [(r["text"] or "").lower() for r in docs.collect() if "İ" not in (r["text"] or "")]
+    counts = Counter(word for text in texts for word in "".join(c if c.isalpha() else " " for c in text).split())
+    found = bpe.frequent_words(docs.filter("text IS NULL OR NOT contains(text, 'İ')"), 30)
+    assert found == sorted(counts, key=lambda word: (-counts[word], word.encode()))[:30]
+
+
 def test_encoding_equals_the_library(spark, docs):
     vocabulary = bpe.read_vocabulary(VOCABULARY)
     library = Tokenizer.from_str(vocabulary)
