@@ -26,7 +26,7 @@ from heliogrid.llm.lexicon import compile_lexicon, find, hash_slots, look_up, ma
 from heliogrid.llm.words import span_hashes
 
 LEXICON_WORDS = 50_000
-CHUNK_CHARS = 2_000_000      # characters cut at once; a longer text is a chunk of its own
+CHUNK_CHARS = 1_000_000      # characters cut at once; a longer text is a chunk of its own
 WORD_END = "</w>"
 SPACE, LETTER, DIGIT, OTHER, RARE = range(5)
 WHITE_SPACE = {*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000}
@@ -260,38 +260,48 @@ def batch_encoder(vocabulary: str, lexicon: str | None = None) -> Callable[[list
     return WordBpe(vocabulary, map_lexicon(lexicon) if lexicon else None).encode
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, lexicon: str | None = None) -> DataFrame:
+def _speller(vocabulary: str) -> Callable[[np.ndarray], str]:
+    """The text that token ids spell.  The vocabulary has no rule for joining tokens, so they
+    stand apart, word-end marks kept."""
+    library = Tokenizer.from_str(vocabulary)
+    tokens = [library.id_to_token(i) for i in range(library.get_vocab_size())]
+    return lambda ids: " ".join([tokens[i] for i in ids.tolist()])
+
+
+def encode_documents(docs: DataFrame, vocabulary: str, lexicon: str | None = None, decoded: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the packed token ``ids`` of every whole text.
 
-    A null or empty text has no tokens; repeated rows are encoded each.
+    A null or empty text has no tokens; repeated rows are encoded each.  ``decoded`` adds the
+    ``text`` that the packed ids spell, as :func:`decode_documents` does, in the same pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = batch_encoder(shared.value, lexicon)
+        spell = _speller(shared.value) if decoded else None
         for batch in batches:
-            ids = encoder(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
-                names=["doc_id", "n_tokens", "ids"])
+            row = 0
+            for texts in _chunks(batch.column("text").to_pylist()):
+                ids = encoder(texts)
+                packed = [x.astype("<u4").tobytes() for x in ids]
+                columns = {"doc_id": batch.column("doc_id").slice(row, len(texts)),
+                           "n_tokens": pa.array([len(x) for x in ids], pa.int64()), "ids": pa.array(packed, pa.binary())}
+                if spell:
+                    columns["text"] = pa.array([spell(np.frombuffer(x, "<u4")) for x in packed], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
+                row += len(texts)
 
-    return texts_of(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    return texts_of(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids binary" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` and the ``text`` that the ids spell, special tokens included.
-
-    The vocabulary has no rule for joining tokens, so they stand apart, word-end marks kept.
-    """
+    """``doc_id``, ``n_tokens``, ``ids`` and the ``text`` that the ids spell, special tokens included."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = Tokenizer.from_str(shared.value)
-        tokens = [library.id_to_token(i) for i in range(library.get_vocab_size())]
+        spell = _speller(shared.value)
         for batch in batches:
-            texts = [" ".join([tokens[i] for i in np.frombuffer(packed, "<u4").tolist()])
-                     for packed in batch.column("ids").to_pylist()]
+            texts = [spell(np.frombuffer(packed, "<u4")) for packed in batch.column("ids").to_pylist()]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(

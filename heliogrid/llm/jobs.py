@@ -51,8 +51,7 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs, vocabulary = documents(spark, tables_dir), word_vocabulary()
-    encoded = bpe.encode_documents(docs, vocabulary, bpe.build_lexicon(docs, vocabulary))
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.encode_documents(docs, vocabulary, bpe.build_lexicon(docs, vocabulary), decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

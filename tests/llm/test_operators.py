@@ -75,6 +75,9 @@ def test_encoding_equals_the_library(spark, docs):
     library = Tokenizer.from_str(vocabulary)
     lexicon = bpe.build_lexicon(docs, vocabulary, words=40)
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    once = bpe.encode_documents(docs, vocabulary, lexicon, decoded=True)
+    assert sorted(map(str, once.collect())) == sorted(map(str, bpe.decode_documents(
+        bpe.encode_documents(docs, vocabulary, lexicon), vocabulary).collect()))
     for row in bpe.decode_documents(bpe.encode_documents(docs, vocabulary, lexicon), vocabulary).collect():
         ids = library.encode(texts[row["doc_id"]], add_special_tokens=False).ids
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids and row["n_tokens"] == len(ids)
@@ -155,22 +158,22 @@ def test_repeated_starts_match_counting():
         assert marks.tolist() == [counts[(data * 2)[i:i + length]] > 1 for i in range(size)]
 
 
-@pytest.mark.parametrize("common_variants", [4_000, 3])
-def test_repeated_strings_match_brute_force(spark, docs, monkeypatch, common_variants):
+@pytest.mark.parametrize("common_variants,length", [(4_000, 400), (3, 400), (4_000, 251)])
+def test_repeated_strings_match_brute_force(spark, docs, monkeypatch, common_variants, length):
     monkeypatch.setattr(substring_dedup, "COMMON_VARIANTS", common_variants)
     shared = invented(9, 200)
     more = [(100 + i, invented(20 + i, 5 + i) + shared[i * 7:900 + i] + invented(60 + i, 30), None, None, None) for i in range(12)]
     rows = docs.unionByName(spark.createDataFrame(more, DOCUMENT))
     texts = [(r["doc_id"], (r["text"] or "").encode()) for r in rows.collect()]
-    counts = Counter(data[i:i + 400] for _, data in texts for i in range(len(data) - 399))
+    counts = Counter(data[i:i + length] for _, data in texts for i in range(len(data) - length + 1))
     expected = Counter()
     for doc_id, data in texts:
         keep = np.ones(len(data), bool)
-        for i in range(len(data) - 399):
-            if counts[data[i:i + 400]] > 1:
-                keep[i:i + 400] = False
+        for i in range(len(data) - length + 1):
+            if counts[data[i:i + length]] > 1:
+                keep[i:i + length] = False
         expected[doc_id, np.frombuffer(data, np.uint8)[keep].tobytes(), int((~keep).sum())] += 1
-    found = substring_dedup.cut_repeated_strings(rows).collect()
+    found = substring_dedup.cut_repeated_strings(rows, length).collect()
     assert Counter((r["document"]["doc_id"], bytes(r["kept_bytes"]), r["n_removed"]) for r in found) == expected
 
 
