@@ -18,6 +18,9 @@ from heliogrid.session import run_folder
 DOUBTFUL_MARGIN = 0.005
 LEAST_LETTER_BYTES = 100
 
+# Of 100 passages of 51 words, 99 take 250 bytes or more.
+REPEATED_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or whose language is doubtful."""
@@ -35,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes or more that occur elsewhere too."""
-    return substring_dedup.drop_repeated_strings(docs)
+    """Cut passages of about 50 words or more that occur elsewhere too."""
+    return substring_dedup.drop_repeated_strings(docs, REPEATED_BYTES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
