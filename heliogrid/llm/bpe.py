@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from heliogrid.llm.frames import texts_of
+from heliogrid.llm.frames import stored, texts_of
 from heliogrid.llm.lexicon import compile_lexicon, find, hash_slots, look_up, map_lexicon, share_lexicon
 from heliogrid.llm.words import span_hashes
 
@@ -241,10 +241,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent letter runs of all texts, ties by name; at most ``words`` reach the driver."""
-    counted = texts_of(docs).select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(
-        F.sum("n").alias("n"))
-    return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(words).collect()]
+    """The most frequent letter runs of all texts, ties by name; at most ``words`` reach the driver.
+
+    How many words share a frequency tells which ones are rare enough to leave out before the
+    rest is sorted, so that no task offers the driver words that cannot be among them.
+    """
+    counted = stored(texts_of(docs).select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n")), "words")
+    least = seen = 0
+    for row in counted.groupBy("n").count().orderBy(F.desc("n")).limit(words).collect():
+        least, seen = row["n"], seen + row["count"]
+        if seen >= words:
+            break
+    frequent = counted.filter(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(words)
+    return [row["word"] for row in frequent.collect()]
 
 
 def build_lexicon(docs: DataFrame, vocabulary: str, words: int = LEXICON_WORDS) -> str:
