@@ -52,6 +52,10 @@ def score_price_level(features: DataFrame, weights: DataFrame) -> DataFrame:
                     F.when(valid, level).alias("predicted_level")))
 
 
+LAYERS = ("layer int, weights array<array<double>>, bias array<double>, activation string, "
+          "labels array<string>")
+
+
 def train_price_level(labelled: DataFrame, hidden=HIDDEN_LAYERS, max_iter: int = 200,
                       seed: int = 7) -> DataFrame:
     """Train the classifier with MLlib and return it in the stored weights layout.
@@ -60,7 +64,7 @@ def train_price_level(labelled: DataFrame, hidden=HIDDEN_LAYERS, max_iter: int =
     are standardised for the fit, and the scaling is folded into the first layer, so the
     stored network takes raw features.  Hidden layers are sigmoid (MLlib's choice); the output layer is linear, whose
     argmax equals the softmax argmax.  ``labels`` maps an output position to
-    its price level.
+    its price level.  Without any labelled row there is no network, so no layer is returned.
     """
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.feature import StringIndexer
@@ -70,6 +74,8 @@ def train_price_level(labelled: DataFrame, hidden=HIDDEN_LAYERS, max_iter: int =
     # One row per network input reaches the driver.
     inputs = (levelled.select(F.posexplode("features").alias("at", "v")).groupBy("at")
               .agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("spread")).orderBy("at").collect())
+    if not inputs:
+        return labelled.sparkSession.createDataFrame([], LAYERS)
     means = [r["mean"] or 0.0 for r in inputs]
     spreads = [r["spread"] or 1.0 for r in inputs]
 
@@ -98,6 +104,4 @@ def train_price_level(labelled: DataFrame, hidden=HIDDEN_LAYERS, max_iter: int =
             b = [v - sum(x * m for x, m in zip(unit, means)) for v, unit in zip(b, w)]
         out.append((n, w, b, "sigmoid" if n < len(layers) - 1 else "none", labels))
     spark = labelled.sparkSession
-    return spark.createDataFrame(
-        out, "layer int, weights array<array<double>>, bias array<double>, activation string, "
-             "labels array<string>")
+    return spark.createDataFrame(out, LAYERS)

@@ -484,7 +484,7 @@ def seed_model_store(spark: SparkSession, tables_dir: str, store_path: str) -> D
     """Start a model store from the landed model table."""
     seeded = energy_models(spark, tables_dir).withColumn("bucket", _bucket("model_key"))
     sinks.write_partitioned(seeded, store_path, "bucket")
-    return spark.read.parquet(store_path)
+    return spark.read.schema(seeded.schema).parquet(store_path)
 
 
 def run_model_training(spark: SparkSession, tables_dir: str, store_path: str) -> DataFrame:

@@ -146,12 +146,16 @@ def write_json_lines(df: DataFrame, path: str) -> str:
     return path
 
 
+MODEL_STORE_SCHEMA = ("model_key string, kind string, model_uid string, intercept double, "
+                      "feature_names array<string>, weights array<double>, trained_at timestamp")
+
+
 def load_models(spark: SparkSession, path: str, installations: DataFrame | None = None, before=None) -> DataFrame:
     """The newest stored version of every model, or the newest trained ``before`` a time.
 
     ``installations`` limits them to those of the given installations (a semi-join).
     """
-    versions = spark.read.parquet(path).drop("bucket")
+    versions = spark.read.schema(MODEL_STORE_SCHEMA).parquet(path)
     if before is not None:
         versions = versions.where(F.col("trained_at").isNull() | (F.col("trained_at") < F.lit(before)))
     if installations is not None:
