@@ -35,7 +35,7 @@ def open_index(spark: SparkSession, path: str, buckets: int) -> tuple[str, int]:
     """
     known = _stored_buckets(spark, path)
     if known is None:
-        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
+        spark.range(1).select(F.lit(buckets).cast("int").alias("buckets")).write.mode("overwrite").parquet(
             f"{path.rstrip('/')}_buckets")
     buckets = known or buckets
     table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
