@@ -2,27 +2,27 @@
 
 Word counts cover every training document.  The words that make up a millionth of them or
 more, at most a million, go to every task; counts of all other words are joined to the
-documents that use them.  The queries and keys of the attention model are fitted to a bounded
-sample; which subword follows which two others is counted in every training document.
+documents that use them.  The attention model learns from every training document too: which
+subword follows which two others is counted, and queries and keys follow sums over all texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from heliogrid.llm.attention import AttentionModel, Followers, followed_pairs, train_attention
+from heliogrid.llm.attention import HEAD_IDS, AttentionModel, Followers, Symbols
 from heliogrid.llm.bpe import WordBpe
 from heliogrid.llm.frames import stored, texts_of
 from heliogrid.llm.words import folding, hashed_words
 
-SAMPLE_DOCUMENTS = 3_000     # training documents that the attention model sees
-SAMPLE_CHARS = 4_000         # characters taken from each of them
+ROUNDS = 4                   # steps of the attention model, each on its part of the training documents
 COMMON_SHARE = 1_000_000     # a word is common when it is at least one in so many
 FOLLOWER_SHARE = 2_000_000   # a subword after two others is listed when it is at least one in so many
 BLOCK_ROWS = 500             # documents encoded and scored together
@@ -50,60 +50,98 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_attention(texts: DataFrame, total: int, vocabulary: str, documents: int = SAMPLE_DOCUMENTS) -> AttentionModel:
-    """Train on about ``documents`` of the ``total`` texts, those with the least id hashes.
+def encode_texts(texts: DataFrame, vocabulary: str) -> DataFrame:
+    """``texts`` with the subword ``ids`` of every text."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    The hashes are uniform, so a bound on them picks the sample within each task and only the
-    sample reaches the driver.
-    """
-    bound = int(min(documents / max(total, 1), 1) * (2**64 - 1)) - 2**63
-    place = F.coalesce(F.xxhash64("doc_id"), F.lit(0))
-    rows = texts.filter(place <= bound).select(place.alias("place"), F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect()
-    bpe = WordBpe(vocabulary)
-    return train_attention(bpe.encode([row["text"] for row in sorted(rows)]), bpe.library.get_vocab_size())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = WordBpe(shared.value)
+        for block in _blocks(batches):
+            ids = [x.astype("<u4").tobytes() for x in bpe.encode(block.column("text").to_pylist())]
+            yield block.append_column("ids", pa.array(ids, pa.binary()))
 
+    return texts.mapInArrow(encode, texts.limit(0).withColumn("ids", F.lit(None).cast("binary")).schema)
 
-def count_triples(texts: DataFrame, group: np.ndarray, vocabulary: str) -> DataFrame:
-    """How often each subword follows each two others in all texts: ``triple``, ``n``."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, group))
 
-    def counted(triples: list[np.ndarray]) -> pa.RecordBatch:
-        distinct, n = np.unique(np.concatenate(triples), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n.astype(np.int64))], names=["triple", "n"])
+def _sums(encoded: DataFrame, start: Callable, learn: Callable) -> DataFrame:
+    """Add up over all texts what ``learn(start(), their ids)`` returns: numbers and an amount for each."""
+    def tell(told: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        numbers, amounts = (np.concatenate(x) for x in zip(*told, strict=True))
+        place, distinct = pd.factorize(numbers)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(distinct.astype(np.int64)), pa.array(np.bincount(place, amounts, len(distinct)).astype(float))],
+            names=["number", "amount"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, group = shared.value
-        bpe = WordBpe(vocabulary)
-        waiting: list[np.ndarray] = []
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, waiting = start(), []
         for block in _blocks(batches):
-            waiting.append(followed_pairs(bpe.encode(block.column("text").to_pylist()), group))
-            if sum(map(len, waiting)) >= COUNTED_TOKENS:
-                yield counted(waiting)
+            waiting.append(learn(known, unpacked(block.column("ids"))))
+            if sum(len(numbers) for numbers, _ in waiting) >= COUNTED_TOKENS:
+                yield tell(waiting)
                 waiting = []
         if waiting:
-            yield counted(waiting)
+            yield tell(waiting)
+
+    return encoded.select("ids").mapInArrow(run, "number long, amount double").groupBy("number").agg(
+        F.sum("amount").alias("amount"))
+
+
+def unpacked(ids: pa.Array) -> list[np.ndarray]:
+    """The ids of each text."""
+    return [np.frombuffer(x, "<u4") for x in ids.to_pylist()]
+
+
+def _counts(sums: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    rows = sums.toArrow()
+    return rows["number"].to_numpy(), rows["amount"].to_numpy()
+
 
-    return texts.select("text").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+def _filled(sums: DataFrame, size: int) -> np.ndarray:
+    numbers, amounts = _counts(sums)
+    return np.bincount(numbers, amounts, size)
 
 
-def learn_followers(texts: DataFrame, model: AttentionModel, vocabulary: str) -> AttentionModel:
-    """Add to the model what follows two subwords in all texts.
+def learn_attention(encoded: DataFrame, vocabulary_size: int) -> AttentionModel:
+    """Train the attention model on all texts, given by ``doc_id`` and ``ids``.
 
-    Everything is counted; triples rarer than one in ``FOLLOWER_SHARE`` are not listed one by
-    one but share what is left of their pair, so the model stays small enough for every task.
+    Every text is counted, and every text is the lesson of one of ``ROUNDS`` rounds.  Only sums by
+    subword, and followers that make up a share of ``FOLLOWER_SHARE`` or more, leave the tasks; rarer
+    ones share what is left of their context, so the model stays small enough for every task.
     """
-    size = len(model.query)
-    triples = stored(count_triples(texts, model.group, vocabulary), "triples")
-    total = triples.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = F.col("n") * FOLLOWER_SHARE >= total
-    listed = triples.filter(common).toArrow()
-    pairs = triples.groupBy(F.floor(F.col("triple") / size).alias("pair")).agg(F.sum("n").alias("n")).filter(common).toArrow()
-    model.followers = Followers.counted(size, *(x.to_numpy() for x in (listed["triple"], listed["n"], pairs["pair"], pairs["n"])))
+    context = encoded.sparkSession.sparkContext
+    each = _sums(encoded, lambda: None, lambda _, texts: (ids := np.concatenate(texts), np.ones(len(ids))))
+    symbols = Symbols.counted(_filled(each, vocabulary_size))
+
+    def followed(_, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        triples = symbols.triples(texts)
+        return triples, np.ones(len(triples))
+    triples = stored(_sums(encoded, lambda: None, followed), "triples")
+    size = HEAD_IDS + 1
+    total = triples.agg(F.coalesce(F.sum("amount"), F.lit(0.0))).first()[0]
+    common = F.col("amount") * FOLLOWER_SHARE >= total
+
+    def merged(number: Column) -> DataFrame:
+        return triples.groupBy(number.alias("number")).agg(F.sum("amount").alias("amount"))
+    number = F.col("number")
+    followers = Followers.counted(
+        _counts(triples.filter(common)), _counts(merged(F.floor(number / size)).filter(common)),
+        _counts(merged(number % size**2).filter(common)), _filled(merged(number % size), size))
+
+    model = AttentionModel.untrained(symbols, followers)
+    shared = context.broadcast((symbols, followers))
+    for turn in range(ROUNDS):
+        learned = (model.query, model.key, model.reach)
+
+        def lessons(model: AttentionModel, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            row = model.lessons(texts)
+            return np.arange(len(row)), row
+        part = encoded.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn)
+        sums = _sums(part, lambda learned=learned: AttentionModel(*shared.value, *learned), lessons)
+        model = model.taught(_filled(sums, model.lessons([]).size), turn)
     return model
 
 
-def score_documents(docs: DataFrame, held_out: Column, vocabulary: str,
-                    sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame:
     """Log10 probabilities of all whole texts, learned from those not ``held_out``.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words between white space, and an end),
@@ -119,12 +157,12 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str,
     ends = training.count()
     tokens, kinds = words + ends, distinct + (ends > 0)
     common = counts.filter(F.col("n") * COMMON_SHARE >= words).toArrow().sort_by("word")
-    model = learn_followers(training, fit_attention(training, ends, vocabulary, sample_documents), vocabulary)
-    shared = spark.sparkContext.broadcast((vocabulary, model, common["word"].to_numpy(), common["n"].to_numpy()))
+    encoded = stored(encode_texts(texts, vocabulary), "subwords")
+    model = learn_attention(encoded.filter(~F.col("held_out")), Tokenizer.from_str(vocabulary).get_vocab_size())
+    shared = spark.sparkContext.broadcast((model, common["word"].to_numpy(), common["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model, keys, known = shared.value
-        bpe = WordBpe(vocabulary)
+        model, keys, known = shared.value
         for batch in _blocks(batches):
             for rows, words, sizes in hashed_words(batch.column("text"), SPACED_WORDS):
                 part = batch.slice(rows.start, rows.stop - rows.start)
@@ -142,13 +180,13 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str,
                     part.column("doc_id"), part.column("held_out"), pa.array(sizes.astype(np.int64) + 1),
                     pa.array(np.bincount(text[~is_rare], minlength=len(sizes)).astype(np.int64)),
                     pa.array(np.bincount(text, logs[number], minlength=len(sizes)).astype(float)),
-                    pa.array(model.log10(bpe.encode(part.column("text").to_pylist()))),
+                    pa.array(model.log10(unpacked(part.column("ids")))),
                     pa.ListArray.from_arrays(offsets, distinct[rare]),
                     pa.ListArray.from_arrays(offsets, np.bincount(pair, minlength=len(pairs))[order].astype(np.int32))],
                     names=["doc_id", "held_out", "n_tokens", "n_common", "common_log", "score", "rare", "times"])
 
     # The row number is stored with the row, so it stays the same however often it is read.
-    scored = stored(texts.mapInArrow(
+    scored = stored(encoded.mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_common long, common_log double, score double, "
                "rare array<long>, times array<int>").withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(

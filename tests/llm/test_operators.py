@@ -12,9 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from heliogrid.llm import bpe, exact_dedup, jobs, language_id, near_dedup, packing, passages
+from heliogrid.llm import attention, bpe, exact_dedup, jobs, language_id, near_dedup, packing, passages
 from heliogrid.llm import quotations, substring_dedup, text_scoring, winnowing
-from heliogrid.llm.attention import Followers, train_attention
 from heliogrid.llm.links import chain_roots, connected_components
 from heliogrid.llm.suffixes import repeated_starts
 from heliogrid.session import run_folder
@@ -200,22 +199,71 @@ def test_scores_are_probabilities_and_count_exactly(spark, docs):
         base = sum(np.log10((counts[w] + 1) / (total + kinds + 1)) for w in words) + np.log10(len(texts) / (total + kinds + 1))
         assert rows[doc_id]["base_score"] == pytest.approx(base) and rows[doc_id]["n_tokens"] == len(words) + 1
         assert rows[doc_id]["train_tokens"] == total and rows[doc_id]["score"] < 0
-    # Whatever an attended id casts over the next one adds up to one, and a familiar order is likelier.
-    model = train_attention([np.array([1, 2, 3, 1, 2, 3, 4, 1, 2] * 30)], 6)
-    assert np.allclose(model.adjacent.sum(1), 1, atol=1e-3) and np.allclose(model.distant.sum(1), 1, atol=1e-3)
+
+
+def small_model(texts, ids=2_100):
+    """A model of a few texts, trained without Spark."""
+    size = attention.HEAD_IDS + 1
+    symbols = attention.Symbols.counted(np.bincount(np.concatenate(texts), minlength=ids))
+    triples = symbols.triples(texts)
+    listed, *pairs = (np.unique(x, return_counts=True) for x in (triples, triples // size, triples % size**2))
+    often = listed[1] > 1
+    model = attention.AttentionModel.untrained(symbols, attention.Followers.counted(
+        (listed[0][often], listed[1][often]), *pairs, np.bincount(triples % size, minlength=size)))
+    for turn in range(3):
+        model = model.taught(sum(model.lessons([text]) for text in texts), turn)
+    return model
+
+
+def naive_log10(model, text):
+    """The model's rule, id by id."""
+    block, end = attention.TARGETS, len(model.symbols.group) - 1
+    whole, total = [end, *text, end], 0.0
+    symbols = model.symbols.group[whole]
+    for at in range(1, len(whole)):
+        share = model.symbols.share[whole[at]]
+        places = range(max(at // block * block - block, 0), at)
+        weights = np.exp([float(model.query[symbols[at - 1]] @ model.key[symbols[p]] + model.reach[at - p]) for p in places])
+        near = model.followers.chance(*(np.array([x]) for x in (symbols[at - 2] if at > 1 else 0, symbols[at - 1], symbols[at])))[0]
+        cast = [0.95 * (whole[p] == whole[at]) + 0.05 * share * model.followers.general[symbols[at]] for p in places[:-1]]
+        total += np.log10(np.dot(weights / weights.sum(), [*cast, share * near]))
+    return total
+
+
+def test_attention_scores_follow_the_rule_whatever_stands_beside_a_text():
+    pick = np.random.default_rng(5)
+    texts = [pick.integers(0, 6, n) for n in (0, 1, 14, 15, 16, 17, 90)] + [np.array([1, 2, 3, 1, 2, 3, 4, 1, 2] * 30)]
+    model = small_model(texts)
+    together = model.log10(texts)
+    assert together == pytest.approx([naive_log10(model, text) for text in texts], rel=1e-4)
+    assert together.tolist() == pytest.approx([model.log10([text])[0] for text in texts], rel=1e-6)
+    assert model.log10([]).size == 0
+    # The chances of everything that may come next, the end included, add up to one.
+    for start in (texts[1], texts[4]):
+        assert sum(10 ** last_step(model, start, i) for i in range(2_101)) == pytest.approx(1, abs=1e-3)
     familiar, odd = model.log10([np.array([1, 2, 3, 1, 2, 3]), np.array([3, 2, 1, 3, 2, 1])])
     assert familiar > odd
 
 
-def test_followers_share_out_one_whole():
-    size, pick = 5, np.random.default_rng(3)
-    triples, n = np.unique(pick.integers(0, size**3, 200), return_counts=True)
-    pairs, pair_n = np.unique(np.repeat(triples // size, n), return_counts=True)
-    listed = n > 1
-    followers = Followers.counted(size, triples[listed], n[listed], pairs, pair_n)
-    general = np.full(size, 1 / size, np.float32)
-    for pair in range(size * size):
-        assert followers.refine(np.full(size, pair), np.arange(size), general).sum() == pytest.approx(1, abs=1e-5)
+def last_step(model, start, following):
+    """The log10 chance of one id after a text; 2,100 is the end."""
+    whole = np.append(start, following)
+    ids, owner = attention.lay_out([whole], 2_100)
+    at = attention.TARGETS + len(whole)
+    block = at // attention.TARGETS * attention.TARGETS
+    window = slice(block - attention.TARGETS, block + attention.TARGETS)
+    return float(np.log10(model._mix(ids[None, window], owner[None, window])[3][0, at - block]))
+
+
+def test_equal_texts_score_equally_in_any_partition(spark):
+    texts = [invented(seed, 20 + seed) for seed in range(40)]
+    rows = spark.createDataFrame([(i, texts[i % 40]) for i in range(120)], "doc_id long, text string")
+    vocabulary = bpe.read_vocabulary(VOCABULARY)
+    runs = [{r["doc_id"]: r["score"] for r in text_scoring.score_documents(
+        rows.repartition(parts, "doc_id"), F.lit(False), vocabulary).collect()} for parts in (1, 7)]
+    for doc_id in range(120):
+        assert runs[0][doc_id] == pytest.approx(runs[0][doc_id % 40], rel=1e-6)
+        assert runs[0][doc_id] == pytest.approx(runs[1][doc_id], rel=1e-4)
 
 
 def test_the_model_beats_word_frequencies_on_held_out_documents(spark, data_root):
