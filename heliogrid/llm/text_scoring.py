@@ -50,19 +50,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def encode_texts(texts: DataFrame, vocabulary: str) -> DataFrame:
-    """``texts`` with the subword ``ids`` of every text."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(shared.value)
-        for block in _blocks(batches):
-            ids = [x.astype("<u4").tobytes() for x in bpe.encode(block.column("text").to_pylist())]
-            yield block.append_column("ids", pa.array(ids, pa.binary()))
-
-    return texts.mapInArrow(encode, texts.limit(0).withColumn("ids", F.lit(None).cast("binary")).schema)
-
-
 def _sums(encoded: DataFrame, start: Callable, learn: Callable) -> DataFrame:
     """Add up over all texts what ``learn(start(), their ids)`` returns: numbers and an amount for each."""
     def tell(told: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -88,7 +75,12 @@ def _sums(encoded: DataFrame, start: Callable, learn: Callable) -> DataFrame:
 
 def unpacked(ids: pa.Array) -> list[np.ndarray]:
     """The ids of each text."""
-    return [np.frombuffer(x, "<u4") for x in ids.to_pylist()]
+    return [np.frombuffer(x, "<u2").astype(np.int32) for x in ids.to_pylist()]
+
+
+def packed(ids: list[np.ndarray]) -> pa.Array:
+    """The ids of each text in two bytes each, so that they take less room than the text."""
+    return pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary())
 
 
 def _counts(sums: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +139,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataF
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words between white space, and an end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (add-one smoothed
     word frequencies) and ``score`` (the attention model).  ``held_out`` may use ``doc_id``; a
-    null result means that the text is learned from.  A null text counts as empty: one end.
+    null result means that the text is learned from.  The vocabulary may have up to 65,536 subwords.  A null text counts as empty: one end.
     """
     spark = docs.sparkSession
     texts = texts_of(docs).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
@@ -157,12 +149,11 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataF
     ends = training.count()
     tokens, kinds = words + ends, distinct + (ends > 0)
     common = counts.filter(F.col("n") * COMMON_SHARE >= words).toArrow().sort_by("word")
-    encoded = stored(encode_texts(texts, vocabulary), "subwords")
-    model = learn_attention(encoded.filter(~F.col("held_out")), Tokenizer.from_str(vocabulary).get_vocab_size())
-    shared = spark.sparkContext.broadcast((model, common["word"].to_numpy(), common["n"].to_numpy()))
+    shared = spark.sparkContext.broadcast((vocabulary, common["word"].to_numpy(), common["n"].to_numpy()))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, known = shared.value
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, keys, known = shared.value
+        bpe = WordBpe(vocabulary)
         for batch in _blocks(batches):
             for rows, words, sizes in hashed_words(batch.column("text"), SPACED_WORDS):
                 part = batch.slice(rows.start, rows.stop - rows.start)
@@ -180,21 +171,30 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataF
                     part.column("doc_id"), part.column("held_out"), pa.array(sizes.astype(np.int64) + 1),
                     pa.array(np.bincount(text[~is_rare], minlength=len(sizes)).astype(np.int64)),
                     pa.array(np.bincount(text, logs[number], minlength=len(sizes)).astype(float)),
-                    pa.array(model.log10(unpacked(part.column("ids")))),
+                    packed(bpe.encode(part.column("text").to_pylist())),
                     pa.ListArray.from_arrays(offsets, distinct[rare]),
                     pa.ListArray.from_arrays(offsets, np.bincount(pair, minlength=len(pairs))[order].astype(np.int32))],
-                    names=["doc_id", "held_out", "n_tokens", "n_common", "common_log", "score", "rare", "times"])
+                    names=["doc_id", "held_out", "n_tokens", "n_common", "common_log", "ids", "rare", "times"])
 
     # The row number is stored with the row, so it stays the same however often it is read.
-    scored = stored(encoded.mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_common long, common_log double, score double, "
-               "rare array<long>, times array<int>").withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(
+    encoded = stored(texts.mapInArrow(
+        encode, "doc_id long, held_out boolean, n_tokens long, n_common long, common_log double, ids binary, "
+                "rare array<long>, times array<int>").withColumn("row", F.monotonically_increasing_id()), "subwords")
+    trained = spark.sparkContext.broadcast(learn_attention(
+        encoded.filter(~F.col("held_out")), Tokenizer.from_str(vocabulary).get_vocab_size()))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            scores = pa.array(trained.value.log10(unpacked(block.column("ids"))))
+            yield pa.RecordBatch.from_arrays([block.column("row"), scores], names=["row", "score"])
+
+    scores = encoded.select("row", "ids").mapInArrow(score, "row long, score double")
+    rare = encoded.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(
         "row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
     found = rare.join(counts.filter(F.col("n") * COMMON_SHARE < words), "word").groupBy("row").agg(
         F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_log"))
     zero = F.lit(0)
-    return scored.join(found, "row", "left").select(
+    return encoded.drop("ids", "rare", "times").join(scores, "row").join(found, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", zero) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
