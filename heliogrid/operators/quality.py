@@ -43,12 +43,12 @@ def resend_originals(accepted: DataFrame) -> DataFrame:
 BODY_SPLITS = 16
 
 
-def _with_originals(accepted: DataFrame, how: str) -> DataFrame:
-    """Every message with the original of its body, where the body was sent before."""
+def _with_originals(accepted: DataFrame) -> DataFrame:
+    """Every message whose body was sent more than once, with the original of that body."""
     splits = F.sequence(F.lit(0).cast("long"), F.lit(BODY_SPLITS - 1).cast("long"))
     originals = resend_originals(accepted).withColumn("split", F.explode(splits))
     dealt = accepted.withColumn("split", F.pmod(F.xxhash64("msg_id"), F.lit(BODY_SPLITS)))
-    return dealt.join(originals, ["digest", "split"], how).drop("split")
+    return dealt.join(originals, ["digest", "split"]).drop("split")
 
 
 def resent_messages(parsed: DataFrame) -> DataFrame:
@@ -58,34 +58,42 @@ def resent_messages(parsed: DataFrame) -> DataFrame:
     """
     accepted = accepted_with_digest(parsed)
     delay = (F.unix_micros("received_at") - F.unix_micros("original_received_at")) / F.lit(1e6)
-    return (_with_originals(accepted, "inner")
+    return (_with_originals(accepted)
             .where(F.col("msg_id") != F.col("original_msg_id"))
             .select("msg_id", "original_msg_id", delay.cast("double").alias("delay_seconds")))
 
 
 def installation_data_quality(parsed: DataFrame) -> DataFrame:
-    """Per-installation health: volume, resends, late arrivals, missing measures, clock faults."""
-    accepted = accepted_with_digest(parsed)
-    flagged = _with_originals(accepted, "left")
-    resent = F.col("original_msg_id").isNotNull() & (F.col("msg_id") != F.col("original_msg_id"))
+    """Per-installation health: volume, resends, late arrivals, missing measures, clock faults.
+
+    A body names its installation and event time, so an installation's resends are its readings
+    less its different bodies.  Readings are counted per body, then per hour, then per
+    installation: no reading is joined, and only what is counted is shuffled.
+    """
     fault = ((F.col("event_time") < F.lit(CLOCK_FLOOR).cast("timestamp"))
              | (F.col("event_time") > F.col("received_at") + F.expr("INTERVAL 1 DAY")))
     late = F.col("received_at") > F.col("event_time") + F.expr("INTERVAL 1 HOUR")
-    good_time = F.when(~fault, F.col("event_time"))
-
-    def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
-    return (flagged.groupBy("inst")
-            .agg(F.count(F.lit(1)).alias("n_readings"),
-                 count_if(resent).alias("n_resent"),
-                 count_if(late).alias("n_late"),
-                 count_if(F.col("consumed").isNull()).alias("n_null_consumed"),
-                 count_if(F.col("generated").isNull()).alias("n_null_generated"),
-                 count_if(fault).alias("n_clock_fault"),
-                 F.countDistinct(hour_floor(F.col("event_time"))).alias("n_hours"),
-                 F.min(good_time).alias("first_event"),
-                 F.max(good_time).alias("last_event")))
+    flags = {"n_late": late, "n_null_consumed": F.col("consumed").isNull(),
+             "n_null_generated": F.col("generated").isNull(), "n_clock_fault": fault}
+    accepted = (parsed.select("msg_id", "inst", "event_time", F.unhex(F.sha2(F.col("body"), 256)).alias("digest"), "reason",
+                              fault.alias("fault"), *[flag.alias(name) for name, flag in flags.items()])
+                .dropDuplicates(["msg_id"])
+                .where(F.col("reason").isNull()))
+
+    good_time = F.when(~F.col("fault"), F.col("event_time"))
+    bodies = accepted.groupBy("inst", hour_floor(F.col("event_time")).alias("hour_ts"), "digest").agg(
+        F.count(F.lit(1)).alias("n_readings"), *[F.count_if(F.col(name)).alias(name) for name in flags],
+        F.min(good_time).alias("first_event"), F.max(good_time).alias("last_event"))
+
+    def combined(counts: DataFrame, *keys: str, **more) -> DataFrame:
+        return counts.groupBy(*keys).agg(
+            *[F.sum(name).alias(name) for name in ("n_readings", *flags)], *[c.alias(name) for name, c in more.items()],
+            F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"))
+
+    hours = combined(bodies, "inst", "hour_ts", n_bodies=F.count(F.lit(1)))
+    return combined(hours, "inst", n_bodies=F.sum("n_bodies"), n_hours=F.count(F.lit(1))).select(
+        "inst", "n_readings", (F.col("n_readings") - F.col("n_bodies")).alias("n_resent"), *flags, "n_hours",
+        "first_event", "last_event")
 
 
 def quarantine_summary(parsed: DataFrame) -> DataFrame:

@@ -99,3 +99,16 @@ def test_odd_but_valid_objects_and_near_misses(spark):
     rows = {r["msg_id"]: (r["reason"], r["consumed"]) for r in telemetry.parse_messages(raw).collect()}
     assert [rows[i] for i in range(3)] == [(None, 1.0), (None, 1.0), (None, None)]
     assert [rows[i][0] for i in range(3, 7)] == ["not_object", "not_object", "not_object", "missing_guid"]
+
+
+def test_data_quality_reads_the_topic_once(spark):
+    """Made-up messages: one body is sent three times, once of them late, and one copy lands twice."""
+    at = dt.datetime(2024, 3, 4, 10, 5, tzinfo=dt.timezone.utc)
+    first, second = ('{"guid": "i1", "eventTime": "2024-03-04 10:0%d:00", "consumed": 1}' % i for i in (0, 1))
+    rows = [(1, at, first), (2, at, first), (2, at, first), (3, at + dt.timedelta(hours=2), first), (4, at, second)]
+    parsed = telemetry.parse_messages(spark.createDataFrame(rows, "msg_id long, received_at timestamp, body string"))
+    health = quality.installation_data_quality(parsed)
+    plan = health._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("from_json") == 1
+    row = health.first()
+    assert (row["n_readings"], row["n_resent"], row["n_late"], row["n_null_generated"], row["n_hours"]) == (4, 2, 1, 4, 1)
