@@ -130,6 +130,31 @@ def test_passages_of_fifty_words_are_found(spark, docs):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_are_found_behind_an_edited_first_version(spark):
+    """Made-up texts: an edited passage, then two with its original, each among words of its own."""
+    rows = []
+    for i in range(60):
+        original = invented(1_000 + i, 60).split()
+        edited = [word if at % 12 else f"edit{i}x{at}" for at, word in enumerate(original)]
+        for version, passage in enumerate((edited, original, original)):
+            rows.append((version * 100 + i, " ".join([*(f"own{version}x{i}x{n}" for n in range(70)), *passage])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == {(200 + i, 100 + i) for i in range(60)}
+    for doc_id in range(200, 260):
+        words = {word for r in found if r["doc_id"] == doc_id for word in range(r["start_word"], r["end_word"])}
+        # A likeness of 0.8 lets a passage begin five words early.
+        assert set(range(70, 130)) <= words <= set(range(65, 130))
+
+
+def test_passages_repeated_within_a_document_are_found(spark):
+    """Made-up text: a passage of 80 words, 60 others, and the passage again."""
+    passage = invented(7, 80)
+    rows = [(1, f"{passage} {invented(8, 60)} {passage}"), (2, "again " * 70), (3, invented(9, 200))]
+    found = {r["doc_id"]: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found) == {1}
+    assert (found[1]["source_id"], found[1]["source_start_word"], found[1]["end_word"]) == (1, 0, 220)
+
+
 def test_sequences_are_full_and_hold_every_token_once(spark, docs):
     vocabulary = bpe.read_vocabulary(VOCABULARY)
     pieces = packing.pack_documents(docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), vocabulary, block_tokens=20_000).collect()
