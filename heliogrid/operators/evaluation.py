@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliogrid.functions.models import weight_of
 from heliogrid.operators.features import DAY_ROWS, WEEK_ROWS
-from heliogrid.operators.forecast import HORIZON, consumption_models, consumption_score
+from heliogrid.operators.forecast import HORIZON, HOURS_OF_DAY, consumption_models, consumption_score
 from heliogrid.operators.models import consumption_training_rows
 
 # Sums are differences of running totals, so these must be exact.
 TOTAL = "decimal(38,12)"
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 MODEL_FIELDS = ("model_uid", "intercept", "feature_names", "weights")
 
 
+def _weights_by_time(models: DataFrame) -> DataFrame:
+    """The usable consumption models with one weight for each weekday, hour and average."""
+    names, weights = F.col("feature_names"), F.col("weights")
+
+    def listed(keys: Iterable[str]) -> Column:
+        return F.array(*[weight_of(names, weights, F.lit(key)) for key in keys])
+
+    return consumption_models(models).select(
+        "inst", "intercept", listed(f"weekday={day}" for day in WEEKDAYS).alias("by_weekday"),
+        listed(f"hour={hour}" for hour in range(HOURS_OF_DAY)).alias("by_hour"),
+        *[weight_of(names, weights, F.lit(name)).alias(f"by_{name}") for name in ("avg_24", "avg_1", "avg_7d")])
+
+
 def replayed_forecasts(hourly: DataFrame, models: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast the ``horizon`` hours after every hour of the history, as if it were the newest.
 
@@ -21,7 +38,8 @@ def replayed_forecasts(hourly: DataFrame, models: DataFrame, horizon: int = HORI
     forecast whose hour has a measured consumption.  Future hours count as zeros in the trailing
     averages, so the average at a step is the sum of the last rows before it over their number:
     a difference of two running totals.  The history is sorted once and never copied; each row
-    only carries the totals its own averages reach back to, and the next ``horizon`` rows.
+    only carries the totals its own averages reach back to, and the next ``horizon`` rows.  These
+    are exploded before they are scored: Spark compiles that, but not functions over arrays.
     """
     by_hour = Window.partitionBy("inst").orderBy("hour_ts")
     so_far = by_hour.rowsBetween(Window.unboundedPreceding, 0)
@@ -36,28 +54,26 @@ def replayed_forecasts(hourly: DataFrame, models: DataFrame, horizon: int = HORI
     framed = totals.withColumns({
         "before_day": earlier(DAY_ROWS), "before_week": earlier(WEEK_ROWS),
         "next": F.collect_list(F.struct("hour_ts", "consumed")).over(by_hour.rowsBetween(1, horizon))})
-
-    def average(before: str, rows: int, step: Column) -> Column:
-        """Mean of the ``rows`` rows before a step: observed ones, then ``step - 1`` zeros."""
-        nearest = max(rows - horizon + 1, 1)
-        start = F.try_element_at(F.col(before), -(F.lit(rows + 2 - nearest) - step).cast("int"))
-        gone = F.coalesce(start["sum"], F.lit(0).cast(TOTAL)), F.coalesce(start["n"], F.lit(0))
-        n = F.col("total.n") - gone[1] + step - 1
-        return F.when(n > 0, (F.col("total.sum") - gone[0]).cast("double") / n)
-
-    def judged(row: Column) -> Column:
-        step = ((F.unix_seconds(row["hour_ts"]) - F.unix_seconds("hour_ts")) / 3600).cast("int")
-        last = F.when(step == 1, F.col("consumed")).otherwise(F.lit(0.0))
-        return F.struct(step.alias("step"), row["consumed"].alias("consumed"), consumption_score(
-            row["hour_ts"], average("before_day", DAY_ROWS, step), last,
-            average("before_week", WEEK_ROWS, step)).alias("forecast"))
-
-    def within(row: Column) -> Column:
-        return row["consumed"].isNotNull() & (row["hour_ts"] <= F.timestamp_add("HOUR", F.lit(horizon), F.col("hour_ts")))
-
-    scored = framed.join(consumption_models(models), "inst").select(
-        "inst", F.explode(F.transform(F.filter("next", within), judged)).alias("f"))
-    return scored.select("inst", "f.step", "f.forecast", "f.consumed").where("forecast IS NOT NULL")
+    steps = framed.join(_weights_by_time(models), "inst").select("*", F.explode("next").alias("row")).select(
+        "*", F.timestamp_diff("HOUR", "hour_ts", "row.hour_ts").cast("int").alias("step"))
+    # Only the first step needs the last value; with it, or a future zero, no average is without rows.
+    judged = steps.where((F.col("step") <= horizon) & F.col("row.consumed").isNotNull()
+                         & ((F.col("step") > 1) | F.col("consumed").isNotNull()))
+
+    def gone(before: str, rows: int) -> Column:
+        """Totals before the ``rows`` rows that count at a step."""
+        return F.try_element_at(F.col(before), F.col("step") - (rows + 2 - max(rows - horizon + 1, 1)))
+
+    def average(gone: str) -> Column:
+        """Mean of the rows before a step: observed ones, then ``step - 1`` zeros."""
+        total = F.col("total.sum") - F.coalesce(F.col(f"{gone}.sum"), F.lit(0).cast(TOTAL))
+        return total.cast("double") / (F.col("total.n") - F.coalesce(F.col(f"{gone}.n"), F.lit(0)) + F.col("step") - 1)
+
+    last = F.when(F.col("step") == 1, F.col("consumed")).otherwise(F.lit(0.0))
+    forecast = (F.col("intercept") + F.get("by_weekday", F.weekday("row.hour_ts")) + F.get("by_hour", F.hour("row.hour_ts"))
+                + F.col("by_avg_24") * average("day") + F.col("by_avg_1") * last + F.col("by_avg_7d") * average("week"))
+    return judged.select("*", gone("before_day", DAY_ROWS).alias("day"), gone("before_week", WEEK_ROWS).alias("week")).select(
+        "inst", "step", forecast.alias("forecast"), F.col("row.consumed").alias("consumed"))
 
 
 def forecast_errors(replayed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -105,3 +106,19 @@ def test_only_a_top_level_text_is_an_installation_id(spark):
     found = {r["msg_id"]: (r["inst"], r["reason"]) for r in telemetry.parse_messages(raw).collect()}
     assert found == {0: (None, "missing_guid"), 1: ("12", None), 2: (None, "missing_guid"),
                      3: (None, "missing_guid"), 4: ("{x}", None), 5: (None, "missing_guid")}
+
+
+def test_replayed_forecasts_are_scored_by_compiled_code(spark):
+    """Spark interprets functions over arrays, and Java any method of more than 8,000 bytes."""
+    hourly = spark.createDataFrame([("a", START, 1.0)], "inst string, hour_ts timestamp, consumed double")
+    fitted = spark.createDataFrame([("a", "consumption", "u", 1.0, *WEIGHTS)], MODEL)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = replayed_forecasts(hourly, fitted)._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(plan, "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    scoring = [part for part in code.split("== Subtree")[1:] if "Generate explode" in part]
+    assert scoring and all(int(re.search(r"maxMethodCodeSize:(\d+)", part)[1]) < 8000 for part in scoring)
+    assert not any("lambda" in part.split("Generated code:")[0] for part in scoring)
