@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 DRAWS = 12                   # hash functions, one sketch entry each
 MORE_HUBS = 64               # times the hubs of the round before
 DRAWN = 2                    # grams kept per entry; at 0.8 two texts miss all 12 once in 200,000
+MARKS = [f"m{i}" for i in range(16)]     # 64 marks each
+MARKS_TYPE = f"struct<{', '.join(f'{name}: bigint' for name in MARKS)}>"
 
 
 def order_sketch(grams: np.ndarray, counts: np.ndarray, draws: int = DRAWS, drawn: int = DRAWN) -> np.ndarray:
@@ -77,14 +79,24 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "words_hash", "size", "entries"])
 
 
+def gram_marks(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One row of marks per text; every gram turns one of them over, so two texts differ in as
+    many grams as marks, or more."""
+    marks = np.zeros((len(counts), len(MARKS)), np.uint64)
+    text = np.repeat(np.arange(len(counts)), counts)
+    np.bitwise_xor.at(marks, (text, grams >> np.uint64(6) & np.uint64(len(MARKS) - 1)), np.uint64(1) << (grams & np.uint64(63)))
+    return marks.view(np.int64)
+
+
 def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, words, counts in hashed_words(batch.column("text")):
             grams, sizes = labelled_grams(words, counts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[rows], pa.ListArray.from_arrays(
-                    np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), grams.view(np.int64))],
-                names=["doc_id", "grams"])
+                    np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), grams.view(np.int64)),
+                 pa.StructArray.from_arrays([pa.array(x) for x in gram_marks(grams, sizes).T], MARKS)],
+                names=["doc_id", "grams", "marks"])
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +121,11 @@ def near_links(docs: DataFrame, sketches: DataFrame, least: float = SIMILARITY)
     least part it is linked with, which may leave a chain of parts for the next round; that costs
     comparisons, never links.  What is left, such as the many forms of one template, is entered
     again under its rarest grams, and goes on with ever more hubs until every two documents of an
-    entry are connected or compared.
+    entry are connected or compared.  From then on each document carries marks of all its grams,
+    and pairs whose marks already show too many different grams are not aligned.
     """
     waiting = _unsettled(sketches.select("doc_id", "size", F.lit(1).alias("place"), F.col("doc_id").alias("part"),
-                                         F.explode("entries").alias("entry")))
+                                         F.lit(None).cast(MARKS_TYPE).alias("marks"), F.explode("entries").alias("entry")))
     named = waiting.select("doc_id").distinct()
     texts = stored(docs.join(named.hint("merge"), "doc_id", "left_semi"), "near")
     hub_texts = texts.select(F.col("doc_id").alias("hub_id"), F.col("text").alias("hub_text"))
@@ -120,11 +133,15 @@ def near_links(docs: DataFrame, sketches: DataFrame, least: float = SIMILARITY)
     share = 1
     while links is None or not waiting.isEmpty():
         hubs = stored(waiting.groupBy("entry", F.pmod(F.xxhash64("doc_id"), F.lit(share)).alias("share")).agg(
-            F.min(F.struct("doc_id", "part", "size", "place")).alias("hub")).select("entry", "hub"), "near")
+            F.min(F.struct("doc_id", "part", "size", "place", "marks")).alias("hub")).select("entry", "hub"), "near")
         # Where an entry is the first gram that two texts share, they share no more than follow it in either.
         most = F.least(F.col("size") - F.col("place"), F.col("hub.size") - F.col("hub.place")) + 1
-        needed = (F.col("size") + F.col("hub.size")) * (least / (1 + least)) - 1e-6
-        pairs = stored(waiting.join(hubs, "entry").filter((F.col("part") != F.col("hub.part")) & (most >= needed)).select(
+        both = F.col("size") + F.col("hub.size")
+        needed = both * (least / (1 + least)) - 1e-6
+        apart = sum(F.bit_count(F.col(f"marks.{name}").bitwiseXOR(F.col(f"hub.marks.{name}"))) for name in MARKS)
+        alike = (most >= needed) & (both - F.coalesce(apart, F.lit(0)) >= 2 * needed)
+        candidates = waiting.join(hubs, "entry").filter((F.col("part") != F.col("hub.part")) & alike)
+        pairs = stored(candidates.select(
             F.greatest("doc_id", "hub.doc_id").alias("doc_id"), F.least("doc_id", "hub.doc_id").alias("hub_id"),
             F.greatest("part", "hub.part").alias("part"), F.least("part", "hub.part").alias("into")).distinct(), "near")
         found = stored(pairs.join(texts, "doc_id").join(hub_texts, "hub_id").mapInArrow(
@@ -134,7 +151,7 @@ def near_links(docs: DataFrame, sketches: DataFrame, least: float = SIMILARITY)
         merged = stored(found.groupBy("part").agg(F.min("into").alias("into")), "near")
         waiting = _unsettled(
             waiting.join(hubs.select("entry", F.col("hub.doc_id").alias("doc_id")), ["entry", "doc_id"], "left_anti")
-            .join(merged, "part", "left").select("doc_id", "size", "place", F.coalesce("into", "part").alias("part"), "entry"))
+            .join(merged, "part", "left").select("doc_id", "size", "place", F.coalesce("into", "part").alias("part"), "marks", "entry"))
         if share == 1:
             waiting = _unsettled(_rarest_grams(texts, waiting, least))
         share *= MORE_HUBS
@@ -147,7 +164,7 @@ def _rarest_grams(texts: DataFrame, waiting: DataFrame, least: float) -> DataFra
     likeness of ``least`` needs: two documents as alike as that share one of them for certain."""
     known = stored(waiting.select("doc_id", "size", "part").distinct(), "near")
     grams = stored(texts.join(known.select("doc_id").hint("merge"), "doc_id", "left_semi").mapInArrow(
-        _list_grams, "doc_id long, grams array<long>").dropDuplicates(["doc_id"]), "near")
+        _list_grams, f"doc_id long, grams array<long>, marks {MARKS_TYPE}").dropDuplicates(["doc_id"]), "near")
     listed = grams.select("doc_id", F.explode("grams").alias("entry"))
     common = stored(listed.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1"), "near")
     own = Window.partitionBy("doc_id")
@@ -155,8 +172,8 @@ def _rarest_grams(texts: DataFrame, waiting: DataFrame, least: float) -> DataFra
         "shared", F.count("*").over(own)).join(known, "doc_id")
     # Grams of one document only are the rarest and come first.
     placed = ranked.withColumn("place", (F.col("rank") + F.col("size") - F.col("shared")).cast("int"))
-    return placed.filter(F.col("place") <= F.col("size") * (1 - least) + 1 + 1e-6).select(
-        "doc_id", "size", "place", "part", "entry")
+    return placed.filter(F.col("place") <= F.col("size") * (1 - least) + 1 + 1e-6).join(
+        grams.select("doc_id", "marks"), "doc_id").select("doc_id", "size", "place", "part", "marks", "entry")
 
 
 def _unsettled(waiting: DataFrame) -> DataFrame:

@@ -353,6 +353,27 @@ def test_near_copies_are_found_among_many_relatives(spark):
     assert len(set(found.values())) > 200
 
 
+def test_relatives_are_told_apart_without_aligning_every_pair(spark, monkeypatch):
+    # Made-up forms of one template, all less alike than near-copies.
+    base, rows, aligned = invented(61, 200).split(), [], []
+    for i in range(150):
+        words = base.copy()
+        for place in random.Random(i).sample(range(200), 5):
+            words[place] = f"w{i}x{place}"
+        rows.append((i, " ".join(words)))
+
+    def noted(frame, name, stored=near_dedup.stored):
+        result = stored(frame, name)
+        if result.columns == ["doc_id", "hub_id", "part", "into"]:
+            aligned.append(result.count())
+        return result
+    monkeypatch.setattr(near_dedup, "stored", noted)
+    groups = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert groups.filter("kept").count() > 100
+    # The 150 forms make 11,175 pairs.
+    assert 0 < sum(aligned) < 1_500
+
+
 def test_operators_accept_an_empty_table(spark, docs):
     none, vocabulary = docs.limit(0), bpe.read_vocabulary(VOCABULARY)
     for result in (exact_dedup.find_copies(none, run_folder(spark, "index")), near_dedup.near_groups(none),
