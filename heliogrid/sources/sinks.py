Upserts read only the partitions they replace (telemetry_stream_ingest)

Symptom: every micro-batch of telemetry_stream_ingest read the whole totals and state stores, so its cost grew with their history.
Evidence: the store was joined with the batch's days, which prunes no files; the event log shows every stored row read again per upsert.
Fix: the batch's few partition values are looked up first and filter the store, so Spark skips the files of all other partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2547 -> 2193 s, shuffle 4.35 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 4.97 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 13159 -> 8538 s, shuffle 26.40 -> 24.30 GB, spill 0.32 -> 0.00 GB, read 81.31 -> 31.25 GB, longest task 242 -> 31 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2337 -> 2528 s, shuffle 4.35 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 13.51 -> 5.04 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -108,10 +108,10 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     if not store_exists(spark, path):
         merged = updates
     else:
-        store = spark.read.parquet(path)
-        touched = updates.select(partition_col).distinct()
-        merged = (store.join(touched, partition_col, "left_semi")
-                  .join(updates.select(*keys), list(keys), "left_anti")
+        # Known values let Spark skip the files of all other partitions; a join would read them.
+        touched = [row[0] for row in updates.select(partition_col).distinct().collect()]
+        store = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+        merged = (store.join(updates.select(*keys), list(keys), "left_anti")
                   .unionByName(updates.select(*store.columns))
                   .select(*store.columns))
     # Spark cannot overwrite partitions it is reading from, and replacing a partition is
