Totals no longer list their stores after an upsert (hourly_totals_stream)

Symptom: every micro-batch of hourly_totals_stream listed all files of both stores once more after writing them.
Evidence: an upsert returns the store's rows, and Spark lists every partition to make that table; the totals stream never used it.
Fix: an upsert can leave out reading the store back, and the totals stream does.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2088 -> 1966 s, shuffle 4.35 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 13.27 -> 5.09 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 14184 -> 7803 s, shuffle 28.82 -> 24.30 GB, spill 0.71 -> 0.00 GB, read 84.01 -> 31.18 GB, longest task 162 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2035 -> 1839 s, shuffle 4.35 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 13.72 -> 5.10 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -94,11 +94,13 @@ def finish_interrupted_upsert(spark: SparkSession, path: str, partition_col: str
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-           partition_col: str) -> DataFrame:
+           partition_col: str, read_back: bool = True) -> DataFrame | None:
     """Replace rows of the store at ``path`` by ``keys`` and add new ones.
 
     ``updates`` must carry ``partition_col`` and hold one row per key.  Only the
     partitions present in ``updates`` are rewritten.  One upsert may run per store at a time.
+    Returns the store's rows; callers that don't need them save listing all its files
+    with ``read_back=False``.
     """
     # The updates may read this store: it must be whole before they are computed.
     finish_interrupted_upsert(spark, path, partition_col)
@@ -121,7 +123,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     _note_swap(spark, path, staged)
     _swap_in(spark, path, staged, partition_col)
     # A store without rows has no files that tell its schema.
-    return spark.read.schema(merged.schema).parquet(path)
+    return spark.read.schema(merged.schema).parquet(path) if read_back else None
 
 
 def archive_append(readings: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
